@@ -18,7 +18,8 @@ def _col(c: str | Column) -> Column:
 
 
 def _clamp(c: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
+    # least/greatest skip NULLs, so keep NULL explicitly.
+    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
 def pearson(y: str | Column, x: str | Column) -> Column:

@@ -35,19 +35,19 @@ class MartSpec:
 
     needs: Mapping[str, tuple[str, ...]]
     build: Callable[..., DataFrame]
-    order: tuple = ()
+    order: Callable[[], list] | None = None
 
 
 MARTS: dict[str, MartSpec] = {
     "top_aircraft": MartSpec(
         {"flights": ("tail_number",)},
         lambda t: marts.top_aircraft(t["flights"]),
-        tuple(marts.TOP_AIRCRAFT_ORDER),
+        marts.top_aircraft_order,
     ),
     "top_routes": MartSpec(
         {"flights": ("tail_number", "origin_airport", "destination_airport", "air_time")},
         lambda t: marts.top_routes(t["flights"]),
-        tuple(marts.TOP_ROUTES_ORDER),
+        marts.top_routes_order,
     ),
     "airport_delay_stats": MartSpec(
         {"flights": ("origin_airport", "departure_delay", "day_of_week")},
@@ -148,7 +148,7 @@ def mart_preview(
     """Write top_routes to ``result_path``, then preview the first ``n`` rows
     of the folder in the mart's order."""
     written = refresh_mart(spark, "top_routes", {"flights": flights_path}, result_path)
-    return written.orderBy(*marts.TOP_ROUTES_ORDER).limit(n)
+    return written.orderBy(*marts.top_routes_order()).limit(n)
 
 
 def dedupe_flights_job(spark: SparkSession, flights_path: str, result_path: str) -> DataFrame:
@@ -194,7 +194,7 @@ def _mart_in_folder(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs = {t: folder.path(t) for t in MARTS[name].needs}
     df = refresh_mart(spark, name, inputs, scratch_path(spark, name))
     order = MARTS[name].order
-    return df.orderBy(*order) if order else df
+    return df.orderBy(*order()) if order else df
 
 
 def run_top_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +285,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--result is required")
     written = refresh_mart(spark, args.mart, inputs, args.result)
     order = MARTS[args.mart].order
-    (written.orderBy(*order) if order else written).show(args.preview, truncate=True)
+    (written.orderBy(*order()) if order else written).show(args.preview, truncate=True)
 
 
 if __name__ == "__main__":

@@ -16,13 +16,22 @@ from contrail.functions.measures import OUTCOME_COLUMNS, outcome_measures
 from contrail.functions.stats import pearson
 from contrail.operators.joins import lookup
 from contrail.operators.ranking import top_k
+from contrail.sources.tables import DataFolder
 
-TOP_AIRCRAFT_ORDER = [F.col("count").desc(), F.col("TAIL_NUMBER").asc()]
-TOP_ROUTES_ORDER = [
-    F.col("tail_count").desc(),
-    F.col("ORIGIN_AIRPORT").asc_nulls_last(),
-    F.col("DESTINATION_AIRPORT").asc_nulls_last(),
-]
+
+
+def top_aircraft_order() -> list:
+    """Defined order of top_aircraft: most flights first, then tail number."""
+    return [F.col("count").desc(), F.col("TAIL_NUMBER").asc()]
+
+
+def top_routes_order() -> list:
+    """Defined order of top_routes: most flights first, then the route codes."""
+    return [
+        F.col("tail_count").desc(),
+        F.col("ORIGIN_AIRPORT").asc_nulls_last(),
+        F.col("DESTINATION_AIRPORT").asc_nulls_last(),
+    ]
 
 
 def flights_per_tail(flights: DataFrame) -> DataFrame:
@@ -36,7 +45,7 @@ def flights_per_tail(flights: DataFrame) -> DataFrame:
 
 def top_aircraft(flights: DataFrame, k: int = 10) -> DataFrame:
     """The k aircraft with the most flights; ties go to the smaller tail number."""
-    return top_k(flights_per_tail(flights), TOP_AIRCRAFT_ORDER, k)
+    return top_k(flights_per_tail(flights), top_aircraft_order(), k)
 
 
 def top_routes(flights: DataFrame, k: int = 10) -> DataFrame:
@@ -53,7 +62,7 @@ def top_routes(flights: DataFrame, k: int = 10) -> DataFrame:
             F.avg("air_time").alias("avg_air_time"),
         )
     )
-    return top_k(routes, TOP_ROUTES_ORDER, k)
+    return top_k(routes, top_routes_order(), k)
 
 
 def airport_delay_profile(flights: DataFrame) -> DataFrame:
@@ -240,3 +249,34 @@ SELECT airline, count(*) AS flights, {_OUTCOME_SQL}
 FROM flights
 GROUP BY airline
 """
+
+
+def run_flights_per_tail(spark, data_dir):
+    return flights_per_tail(DataFolder(spark, data_dir).flights())
+
+
+def run_airport_delay_profile(spark, data_dir):
+    return airport_delay_profile(DataFolder(spark, data_dir).flights())
+
+
+def run_carrier_outcomes_by_code(spark, data_dir):
+    return carrier_outcomes_by_code(DataFolder(spark, data_dir).flights())
+
+
+def run_load_flights(spark, data_dir):
+    return DataFolder(spark, data_dir).flights()
+
+
+def run_load_airlines(spark, data_dir):
+    return DataFolder(spark, data_dir).airlines()
+
+
+def run_load_airports(spark, data_dir):
+    return DataFolder(spark, data_dir).airports()
+
+
+LOAD_FLIGHTS_SQL = "SELECT * FROM flights"
+LOAD_AIRLINES_SQL = "SELECT iata_code, airline FROM airlines"
+LOAD_AIRPORTS_SQL = (
+    "SELECT iata_code, airport, city, state, country, latitude, longitude FROM airports"
+)
