@@ -1,8 +1,10 @@
 """Aircraft-level views: utilisation, carriers per tail, daily rotations.
 
-Daily rotation queries hash-partition the legs once by (tail, date); the
-de-duplication, the ordering of legs and the per-day aggregation that
-follow all reuse that partitioning, so the plan has a single shuffle.
+Daily rotation queries first drop exact copies with an aggregation that
+runs partial in every task, so a row delivered many times never reaches one
+reducer as many rows; only then are legs grouped by (tail, date) to be
+ordered. The rotation breaks need only the eight columns that identify a
+leg's place in the day, so only those are shuffled.
 """
 
 from __future__ import annotations
@@ -60,10 +62,8 @@ def tail_multi_carrier(flights: DataFrame) -> DataFrame:
     )
 
 
-def daily_legs(flights: DataFrame) -> DataFrame:
-    """Operated legs with a tail, a full date, both airports and a scheduled
-    departure; exact copies once. Partitioned by (tail, date)."""
-    legs = flights.where(
+def _operated_legs(flights: DataFrame) -> DataFrame:
+    return flights.where(
         F.col("tail_number").isNotNull()
         & F.col("year").isNotNull()
         & F.col("month").isNotNull()
@@ -72,15 +72,20 @@ def daily_legs(flights: DataFrame) -> DataFrame:
         & F.col("destination_airport").isNotNull()
         & F.col("scheduled_departure").isNotNull()
         & not_one("cancelled")
-    ).select(*FLIGHT_COLUMNS)
-    return legs.repartition(*_DAY).dropDuplicates()
+    )
+
+
+def daily_legs(flights: DataFrame) -> DataFrame:
+    """Operated legs with a tail, a full date, both airports and a scheduled
+    departure; exact copies once."""
+    return _operated_legs(flights).select(*FLIGHT_COLUMNS).dropDuplicates()
 
 
 def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
     """Consecutive legs of a tail on one day where it departs from an airport
     other than the one it last landed at. Legs equal in all four ordering
     columns are one position in the sequence."""
-    keyed = daily_legs(flights).select(*_DAY, *_LEG_ORDER).dropDuplicates()
+    keyed = _operated_legs(flights).select(*_DAY, *_LEG_ORDER).dropDuplicates()
     w = Window.partitionBy(*_DAY).orderBy(*_LEG_ORDER)
     seq = keyed.select(
         *_DAY,
@@ -99,7 +104,7 @@ def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
 def aircraft_daily_chains(flights: DataFrame) -> DataFrame:
     """Per tail and day: legs flown, the ordered airport itinerary (first
     origin, then each destination) and the number of rotation breaks."""
-    legs = daily_legs(flights)
+    legs = daily_legs(flights).select(*_DAY, *_LEG_ORDER)
     grouped = legs.groupBy(*_DAY).agg(
         F.count(F.lit(1)).alias("legs"),
         F.array_sort(
