@@ -84,21 +84,50 @@ def daily_legs(flights: DataFrame) -> DataFrame:
 def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
     """Consecutive legs of a tail on one day where it departs from an airport
     other than the one it last landed at. Legs equal in all four ordering
-    columns are one position in the sequence."""
+    columns are one position in the sequence.
+
+    The predecessor of each leg is found in two window passes so that no
+    task has to order all legs of one (tail, day): the first orders legs
+    within their scheduled minute; the second orders only the first and
+    last leg of every minute across the day (all other legs stay
+    partitioned by minute), which hands each minute's first leg the last
+    leg of the minute before.
+    """
     keyed = _operated_legs(flights).select(*_DAY, *_LEG_ORDER).dropDuplicates()
-    w = Window.partitionBy(*_DAY).orderBy(*_LEG_ORDER)
-    seq = keyed.select(
+    within = Window.partitionBy(*_DAY, "scheduled_departure").orderBy(*_LEG_ORDER[1:])
+    leg = F.struct(
+        F.col("flight_number").alias("flight_number"),
+        F.col("destination_airport").alias("destination_airport"),
+        F.col("scheduled_departure").alias("scheduled_departure"),
+    )
+    legs = keyed.select(
+        *_DAY,
+        *_LEG_ORDER,
+        F.lag(leg).over(within).alias("prev"),
+        F.lead(F.lit(1)).over(within).isNull().alias("is_last"),
+    )
+    is_head = F.col("prev").isNull()
+    bucket = F.when(is_head | F.col("is_last"), F.lit(None).cast("int")).otherwise(
+        F.col("scheduled_departure")
+    )
+    across = Window.partitionBy(*_DAY, bucket).orderBy("scheduled_departure", "is_last")
+    ordered = legs.select(
         *_DAY,
-        F.lag("flight_number").over(w).alias("prev_flight_number"),
-        F.lag("destination_airport").over(w).alias("prev_destination"),
-        F.lag("scheduled_departure").over(w).alias("prev_departure"),
+        *_LEG_ORDER,
+        F.when(is_head, F.lag(leg).over(across)).otherwise(F.col("prev")).alias("prev"),
+    )
+    return ordered.where(
+        F.col("prev").isNotNull()
+        & (F.col("prev.destination_airport") != F.col("origin_airport"))
+    ).select(
+        *_DAY,
+        F.col("prev.flight_number").alias("prev_flight_number"),
+        F.col("prev.destination_airport").alias("prev_destination"),
+        F.col("prev.scheduled_departure").alias("prev_departure"),
         F.col("flight_number").alias("next_flight_number"),
         F.col("origin_airport").alias("next_origin"),
         F.col("scheduled_departure").alias("next_departure"),
     )
-    return seq.where(
-        F.col("prev_destination").isNotNull() & (F.col("prev_destination") != F.col("next_origin"))
-    )
 
 
 def aircraft_daily_chains(flights: DataFrame) -> DataFrame:

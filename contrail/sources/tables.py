@@ -117,6 +117,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         src = stored.get(field.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif src.name == field.name and src.dataType == field.dataType:
+            cols.append(F.col(f"`{src.name}`"))
         else:
             cols.append(_coerce(F.col(f"`{src.name}`"), src.dataType, field.dataType, field.name))
     return df.select(*cols)
