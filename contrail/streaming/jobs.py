@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,8 +156,8 @@ def streaming_delay_alerts(
             try:
                 logged = session.read.parquet(alerts_path).select("ORIGIN_AIRPORT")
                 fresh = current.join(logged, "ORIGIN_AIRPORT", "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            except AnalysisException as exc:
+                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                     raise
                 fresh = current
             fresh.select(
