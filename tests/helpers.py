@@ -20,7 +20,7 @@ def airports_df(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AIRPORTS_SCHEMA)
 
 
-# A small hand-checked example: carriers, airports and eleven flights with
+# Made-up example for the tests, checked by hand: carriers, airports and eleven flights with
 # negative and threshold delays, NULL and empty tails, NULL flags, both
 # flags, a lower-case reason, an unlisted carrier and an unlisted airport.
 GOLDEN_AIRLINES = [

@@ -45,6 +45,8 @@ def _day(tail, sched, fn, o, d, **extra):
             "flight_number": fn, "origin_airport": o, "destination_airport": d, **extra}
 
 
+# Made-up legs for the test: copies, same-key variants, a cancelled leg,
+# differently spelled and empty tails, and a leg without destination.
 ROWS = [
     _day("N1", 600, 10, "AAA", "BBB"),
     _day("N1", 600, 10, "AAA", "BBB"),  # exact copy: one leg

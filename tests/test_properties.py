@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from contrail.plans import marts
 from tests.helpers import airlines_df, flights_df
 
+# Made-up codes and tails for generated test tables.
 CODES = ["AA", "BB", "B2", "ZZ", None]
 TAILS = ["N1", "n1", " N1", "", "N2", None]
 PORTS = ["AAA", "BBB", "CCC", None]
