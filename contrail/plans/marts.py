@@ -261,22 +261,3 @@ def run_airport_delay_profile(spark, data_dir):
 
 def run_carrier_outcomes_by_code(spark, data_dir):
     return carrier_outcomes_by_code(DataFolder(spark, data_dir).flights())
-
-
-def run_load_flights(spark, data_dir):
-    return DataFolder(spark, data_dir).flights()
-
-
-def run_load_airlines(spark, data_dir):
-    return DataFolder(spark, data_dir).airlines()
-
-
-def run_load_airports(spark, data_dir):
-    return DataFolder(spark, data_dir).airports()
-
-
-LOAD_FLIGHTS_SQL = "SELECT * FROM flights"
-LOAD_AIRLINES_SQL = "SELECT iata_code, airline FROM airlines"
-LOAD_AIRPORTS_SQL = (
-    "SELECT iata_code, airport, city, state, country, latitude, longitude FROM airports"
-)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable
@@ -19,12 +20,7 @@ def _normalise(path: str) -> tuple[str, str, str]:
     scheme = parsed.scheme or "file"
     if scheme == "file":
         raw = parsed.path if parsed.scheme else path
-        norm = posixpath.normpath(posixpath.join("/", raw)) if raw.startswith("/") else None
-        if norm is None:
-            import os
-
-            norm = os.path.abspath(raw)
-        return scheme, "", norm
+        return scheme, "", posixpath.normpath(os.path.abspath(raw))
     return scheme, parsed.netloc, posixpath.normpath("/" + parsed.path.lstrip("/"))
 
 

@@ -162,3 +162,22 @@ class DataFolder:
 
     def airports(self) -> DataFrame:
         return read_airports(self.spark, self.path("airports"))
+
+
+def run_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).flights()
+
+
+def run_load_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).airlines()
+
+
+def run_load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).airports()
+
+
+LOAD_FLIGHTS_SQL = "SELECT * FROM flights"
+LOAD_AIRLINES_SQL = "SELECT iata_code, airline FROM airlines"
+LOAD_AIRPORTS_SQL = (
+    "SELECT iata_code, airport, city, state, country, latitude, longitude FROM airports"
+)
