@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.measures import not_one
+from contrail.operators.sequence import with_previous
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import DataFolder
 
@@ -86,35 +87,16 @@ def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
     other than the one it last landed at. Legs equal in all four ordering
     columns are one position in the sequence.
 
-    The predecessor of each leg is found in two window passes so that no
-    task has to order all legs of one (tail, day): the first orders legs
-    within their scheduled minute; the second orders only the first and
-    last leg of every minute across the day (all other legs stay
-    partitioned by minute), which hands each minute's first leg the last
-    leg of the minute before.
+    Predecessors are found per (tail, day) with legs bucketed by scheduled
+    minute, so one busy (tail, day) never sits in a single task.
     """
     keyed = _operated_legs(flights).select(*_DAY, *_LEG_ORDER).dropDuplicates()
-    within = Window.partitionBy(*_DAY, "scheduled_departure").orderBy(*_LEG_ORDER[1:])
-    leg = F.struct(
-        F.col("flight_number").alias("flight_number"),
-        F.col("destination_airport").alias("destination_airport"),
-        F.col("scheduled_departure").alias("scheduled_departure"),
-    )
-    legs = keyed.select(
-        *_DAY,
-        *_LEG_ORDER,
-        F.lag(leg).over(within).alias("prev"),
-        F.lead(F.lit(1)).over(within).isNull().alias("is_last"),
-    )
-    is_head = F.col("prev").isNull()
-    bucket = F.when(is_head | F.col("is_last"), F.lit(None).cast("int")).otherwise(
-        F.col("scheduled_departure")
-    )
-    across = Window.partitionBy(*_DAY, bucket).orderBy("scheduled_departure", "is_last")
-    ordered = legs.select(
-        *_DAY,
-        *_LEG_ORDER,
-        F.when(is_head, F.lag(leg).over(across)).otherwise(F.col("prev")).alias("prev"),
+    ordered = with_previous(
+        keyed,
+        _DAY,
+        "scheduled_departure",
+        _LEG_ORDER[1:],
+        ["flight_number", "destination_airport", "scheduled_departure"],
     )
     return ordered.where(
         F.col("prev").isNotNull()
@@ -130,6 +112,60 @@ def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_propagation_by_airport(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
+    """How an aircraft's late arrival carries into its next departure, per
+    connecting airport.
+
+    Legs are operated, non-diverted flights ordered per (tail, day) as in
+    ``aircraft_rotation_breaks``; legs equal in all four ordering columns
+    are one position, with their delays averaged. A turn is a consecutive
+    pair where the aircraft departs from the airport it landed at, and it
+    counts when the inbound arrival delay and the outbound departure delay
+    are both known. Per airport: turns, mean inbound and outbound delay,
+    the least-squares slope of outbound on inbound delay, and the share of
+    inbound arrivals at least ``late_minutes`` late whose next departure is
+    also at least that late.
+    """
+    legs = (
+        _operated_legs(flights)
+        .where(not_one("diverted"))
+        .groupBy(*_DAY, *_LEG_ORDER)
+        .agg(
+            F.avg("arrival_delay").alias("arrival_delay"),
+            F.avg("departure_delay").alias("departure_delay"),
+        )
+    )
+    ordered = with_previous(
+        legs,
+        _DAY,
+        "scheduled_departure",
+        _LEG_ORDER[1:],
+        ["destination_airport", "arrival_delay"],
+    )
+    turns = ordered.where(
+        (F.col("prev.destination_airport") == F.col("origin_airport"))
+        & F.col("prev.arrival_delay").isNotNull()
+        & F.col("departure_delay").isNotNull()
+    ).select(
+        F.col("origin_airport").alias("airport"),
+        F.col("prev.arrival_delay").alias("inbound"),
+        F.col("departure_delay").alias("outbound"),
+    )
+    late_in = F.col("inbound") >= late_minutes
+    return turns.groupBy("airport").agg(
+        F.count(F.lit(1)).alias("turns"),
+        F.avg("inbound").alias("avg_inbound_delay"),
+        F.avg("outbound").alias("avg_outbound_delay"),
+        F.try_divide(F.regr_sxy("outbound", "inbound"), F.regr_sxx("outbound", "inbound")).alias(
+            "propagation_slope"
+        ),
+        F.try_divide(
+            F.count_if(late_in & (F.col("outbound") >= late_minutes)).cast("double"),
+            F.count_if(late_in),
+        ).alias("late_carryover_share"),
+    )
+
+
 def aircraft_daily_chains(flights: DataFrame) -> DataFrame:
     """Per tail and day: legs flown, the ordered airport itinerary (first
     origin, then each destination) and the number of rotation breaks."""
@@ -173,6 +209,10 @@ def run_aircraft_rotation_breaks(spark, data_dir):
     return aircraft_rotation_breaks(DataFolder(spark, data_dir).flights())
 
 
+def run_delay_propagation_by_airport(spark, data_dir):
+    return delay_propagation_by_airport(DataFolder(spark, data_dir).flights())
+
+
 def run_aircraft_daily_chains(spark, data_dir):
     return aircraft_daily_chains(DataFolder(spark, data_dir).flights())
 
@@ -226,3 +266,36 @@ SELECT tail_number, year, month, day, prev_flight_number, prev_destination, prev
 FROM seq
 WHERE prev_destination IS NOT NULL AND prev_destination <> origin_airport
 """
+
+DELAY_PROPAGATION_BY_AIRPORT_SQL = """
+WITH legs AS (
+  SELECT tail_number, year, month, day, scheduled_departure, flight_number,
+         origin_airport, destination_airport,
+         avg(arrival_delay) AS arrival_delay, avg(departure_delay) AS departure_delay
+  FROM flights
+  WHERE tail_number IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+    AND day IS NOT NULL AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+    AND scheduled_departure IS NOT NULL AND cancelled IS DISTINCT FROM 1
+    AND diverted IS DISTINCT FROM 1
+  GROUP BY ALL
+), seq AS (
+  SELECT *,
+    lag(destination_airport) OVER w AS prev_destination,
+    lag(arrival_delay) OVER w AS inbound
+  FROM legs
+  WINDOW w AS (PARTITION BY tail_number, year, month, day
+               ORDER BY scheduled_departure, flight_number, origin_airport, destination_airport)
+), turns AS (
+  SELECT origin_airport AS airport, inbound, departure_delay AS outbound FROM seq
+  WHERE prev_destination = origin_airport AND inbound IS NOT NULL
+    AND departure_delay IS NOT NULL
+)
+SELECT airport, count(*) AS turns, avg(inbound) AS avg_inbound_delay,
+       avg(outbound) AS avg_outbound_delay,
+       CASE WHEN regr_sxx(outbound, inbound) > 0
+            THEN regr_sxy(outbound, inbound) / regr_sxx(outbound, inbound) END
+         AS propagation_slope,
+       (count(*) FILTER (WHERE inbound >= 15 AND outbound >= 15))::DOUBLE
+         / nullif(count(*) FILTER (WHERE inbound >= 15), 0) AS late_carryover_share
+FROM turns GROUP BY airport
+"""

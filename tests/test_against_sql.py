@@ -159,6 +159,11 @@ CASES = {
         aircraft.AIRCRAFT_UTILIZATION_SQL,
     ),
     "tail_multi_carrier": (aircraft.tail_multi_carrier, [F_], aircraft.TAIL_MULTI_CARRIER_SQL),
+    "delay_propagation_by_airport": (
+        aircraft.delay_propagation_by_airport,
+        [F_],
+        aircraft.DELAY_PROPAGATION_BY_AIRPORT_SQL,
+    ),
     "aircraft_rotation_breaks": (
         aircraft.aircraft_rotation_breaks,
         [F_],
