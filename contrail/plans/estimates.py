@@ -57,9 +57,13 @@ def approx_distinct_routes_per_airline(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_delay_quantiles_by_airport(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_delay_quantiles_by_airport(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per origin: median, 90th and 99th percentile departure delay, each an
-    actual delay whose rank is within ``1 / accuracy`` of the exact rank."""
+    actual delay whose rank is within ``1 / accuracy`` of the exact rank.
+
+    The default keeps the rank error ten times below 1% while each group's
+    summary stays small in every task's partial aggregation.
+    """
     q = F.percentile_approx("departure_delay", [0.5, 0.9, 0.99], accuracy)
     return (
         flights.where(
