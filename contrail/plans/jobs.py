@@ -240,6 +240,8 @@ def run_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quarantine_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with an unlisted carrier or airport, each with its reason;
+    accepted and quarantined rows are written to separate folders."""
     folder = DataFolder(spark, data_dir)
     root = scratch_path(spark, "quarantine")
     return quarantine_flights_job(

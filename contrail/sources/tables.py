@@ -165,14 +165,17 @@ class DataFolder:
 
 
 def run_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's flights as the declared 31-column typed table."""
     return DataFolder(spark, data_dir).flights()
 
 
 def run_load_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's airlines as the declared two-column typed table."""
     return DataFolder(spark, data_dir).airlines()
 
 
 def run_load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's airports as the declared seven-column typed table."""
     return DataFolder(spark, data_dir).airports()
 
 
