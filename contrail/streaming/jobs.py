@@ -16,6 +16,7 @@ which case the started ``StreamingQuery`` is returned instead.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from contrail.functions.measures import (
 )
 from contrail.operators.joins import lookup
 from contrail.operators.ranking import top_k
-from contrail.plans.marts import flight_details, top_aircraft_order
+from contrail.plans.marts import airline_summary, flight_details, top_aircraft, top_aircraft_order
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from contrail.sources.sinks import check_result_paths, scratch_path, write_overwrite
 from contrail.sources.tables import DataFolder, read_airlines, read_airports
@@ -50,6 +51,21 @@ def flights_stream(
     return reader.parquet(source_dir)
 
 
+def _no_flights(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], FLIGHTS_SCHEMA)
+
+
+def _written(spark: SparkSession, path: str, when_empty: Callable[[], DataFrame]) -> DataFrame:
+    """The result folder, or ``when_empty()`` if no batch has written it yet
+    (the stream has not delivered any file)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return when_empty()
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery | None:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -87,7 +103,13 @@ def streaming_airline_summary(
     query = _start(
         by_code.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now
     )
-    return query if query is not None else spark.read.parquet(result_path)
+    if query is not None:
+        return query
+    return _written(
+        spark,
+        result_path,
+        lambda: airline_summary(_no_flights(spark), read_airlines(spark, airlines_path)),
+    )
 
 
 def streaming_top_aircraft(
@@ -116,7 +138,8 @@ def streaming_top_aircraft(
     )
     if query is not None:
         return query
-    return spark.read.parquet(result_path).orderBy(*top_aircraft_order())
+    result = _written(spark, result_path, lambda: top_aircraft(_no_flights(spark), k))
+    return result.orderBy(*top_aircraft_order())
 
 
 def streaming_delay_alerts(
@@ -172,7 +195,11 @@ def streaming_delay_alerts(
     query = _start(
         over.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now
     )
-    return query if query is not None else spark.read.parquet(result_path)
+    if query is not None:
+        return query
+    return _written(
+        spark, result_path, lambda: spark.createDataFrame([], over.schema)
+    )
 
 
 def streaming_daily_counts_dedup(
@@ -208,7 +235,9 @@ def streaming_daily_counts_dedup(
     query = _start(
         daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now
     )
-    return query if query is not None else spark.read.parquet(result_path)
+    if query is not None:
+        return query
+    return _written(spark, result_path, lambda: spark.createDataFrame([], daily.schema))
 
 
 def streaming_flight_details(
@@ -231,7 +260,9 @@ def streaming_flight_details(
     )
     writer = details.writeStream.format("parquet").outputMode("append").option("path", result_path)
     query = _start(writer, checkpoint, available_now)
-    return query if query is not None else spark.read.parquet(result_path)
+    if query is not None:
+        return query
+    return _written(spark, result_path, lambda: spark.createDataFrame([], details.schema))
 
 
 def incremental_mart_refresh(
@@ -272,7 +303,11 @@ def incremental_mart_refresh(
         write_overwrite(labelled.select("AIRLINE_NAME", *outcome_finish()), result_path)
 
     _start(partials.writeStream.foreachBatch(merge), checkpoint, True)
-    return spark.read.parquet(result_path)
+    return _written(
+        spark,
+        result_path,
+        lambda: airline_summary(_no_flights(spark), read_airlines(spark, airlines_path)),
+    )
 
 
 # Runners over a data folder: the flights file(s) of the folder are the

@@ -113,3 +113,15 @@ def test_incremental_refresh_matches_full_rebuild(spark, sf0001, tmp_dir):
             got = streaming.incremental_mart_refresh(spark, land, airlines_path, out, state)
         want = marts.airline_summary(read_flights(spark, land), airlines)
         same_rows(got.collect(), want.collect())
+
+
+def test_streams_over_an_empty_folder_give_empty_results(spark, sf0001, tmp_dir):
+    land = f"{tmp_dir}/in"
+    os.makedirs(land)
+    airlines = f"{sf0001}/airlines.parquet"
+    summary = streaming.streaming_airline_summary(spark, land, airlines, f"{tmp_dir}/a", f"{tmp_dir}/ack")
+    assert summary.count() == 0 and summary.columns[0] == "AIRLINE_NAME"
+    top = streaming.streaming_top_aircraft(spark, land, f"{tmp_dir}/t", f"{tmp_dir}/tck")
+    assert top.count() == 0 and top.columns == ["TAIL_NUMBER", "count"]
+    refreshed = streaming.incremental_mart_refresh(spark, land, airlines, f"{tmp_dir}/i", f"{tmp_dir}/ist")
+    assert refreshed.count() == 0
