@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.measures import (
     OUTCOME_COLUMNS,
-    PARTIAL_COLUMNS,
     is_one,
     outcome_finish,
     outcome_measures,
