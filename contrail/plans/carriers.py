@@ -191,6 +191,61 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     )
 
 
+def _concentration(flights: DataFrame, owner: list[str], member: str, prefix: str) -> DataFrame:
+    """Per ``owner``: rows, distinct non-NULL ``member`` values, the leading
+    member (most rows; ties to the smallest value) with its share, and the
+    Herfindahl-Hirschman index (sum of squared shares) over the members."""
+    counts = (
+        flights.where(F.col(member).isNotNull())
+        .groupBy(*owner, member)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        counts.groupBy(*owner)
+        .agg(
+            F.sum("n").cast("long").alias("flights"),
+            F.count(F.lit(1)).alias(f"{prefix}s"),
+            F.min_by(member, F.struct(-F.col("n"), F.col(member))).alias(f"top_{prefix}"),
+            F.max("n").alias("_top_n"),
+            F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"),
+        )
+        .select(
+            *owner,
+            "flights",
+            f"{prefix}s",
+            f"top_{prefix}",
+            (F.col("_top_n") / F.col("flights")).alias(f"top_{prefix}_share"),
+            (F.col("_sq") / (F.col("flights").cast("double") * F.col("flights"))).alias("hhi"),
+        )
+    )
+
+
+def airline_hub_concentration(flights: DataFrame) -> DataFrame:
+    """Per carrier code (non-NULL): how concentrated its departures are on
+    its busiest origin airport, as the top airport's share and the
+    Herfindahl-Hirschman index over origin airports."""
+    carried = flights.where(F.col("airline").isNotNull())
+    return _concentration(carried, ["airline"], "origin_airport", "airport")
+
+
+def route_competition(flights: DataFrame) -> DataFrame:
+    """Per directed route (both codes non-NULL): carriers flying it, the
+    leading carrier and its share, and the Herfindahl-Hirschman index of
+    carrier shares (1.0 for a monopoly)."""
+    routed = flights.where(
+        F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull()
+    )
+    return _concentration(routed, ["origin_airport", "destination_airport"], "airline", "carrier")
+
+
+def run_airline_hub_concentration(spark, data_dir):
+    return airline_hub_concentration(DataFolder(spark, data_dir).flights())
+
+
+def run_route_competition(spark, data_dir):
+    return route_competition(DataFolder(spark, data_dir).flights())
+
+
 def run_monthly_airline_summary(spark, data_dir):
     folder = DataFolder(spark, data_dir)
     return monthly_airline_summary(folder.flights(), folder.airlines())
@@ -351,3 +406,28 @@ FROM (
 )
 WHERE n >= 1
 """
+
+AIRLINE_HUB_CONCENTRATION_SQL = """
+WITH c AS (
+  SELECT airline, origin_airport, count(*) AS n FROM flights
+  WHERE airline IS NOT NULL AND origin_airport IS NOT NULL GROUP BY 1, 2
+)
+SELECT airline, sum(n)::BIGINT AS flights, count(*) AS airports,
+       arg_min(origin_airport, (-n, origin_airport)) AS top_airport,
+       max(n)::DOUBLE / sum(n) AS top_airport_share,
+       sum(n::DOUBLE * n) / (sum(n)::DOUBLE * sum(n)) AS hhi
+FROM c GROUP BY airline
+"""
+
+ROUTE_COMPETITION_SQL = """
+WITH c AS (
+  SELECT origin_airport, destination_airport, airline, count(*) AS n FROM flights
+  WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL AND airline IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT origin_airport, destination_airport, sum(n)::BIGINT AS flights, count(*) AS carriers,
+       arg_min(airline, (-n, airline)) AS top_carrier,
+       max(n)::DOUBLE / sum(n) AS top_carrier_share,
+       sum(n::DOUBLE * n) / (sum(n)::DOUBLE * sum(n)) AS hhi
+FROM c GROUP BY 1, 2
+"""

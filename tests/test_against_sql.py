@@ -99,6 +99,12 @@ CASES = {
         [F_],
         carriers.ARRIVAL_DELAY_REGRESSION_SQL,
     ),
+    "airline_hub_concentration": (
+        carriers.airline_hub_concentration,
+        [F_],
+        carriers.AIRLINE_HUB_CONCENTRATION_SQL,
+    ),
+    "route_competition": (carriers.route_competition, [F_], carriers.ROUTE_COMPETITION_SQL),
     "delay_cause_mix_by_airport": (
         delays.delay_cause_mix_by_airport,
         [F_],
