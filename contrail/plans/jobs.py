@@ -24,9 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import marts
 from contrail.sources.sinks import check_result_paths, scratch_path, write_overwrite
-from contrail.sources.tables import DataFolder, SchemaError, read_airlines, read_airports, read_flights
+from contrail.schemas import SCHEMAS
+from contrail.sources.tables import (
+    DataFolder,
+    SchemaError,
+    conform,
+    read_airlines,
+    read_airports,
+    read_flights,
+)
 
-_READERS = {"flights": read_flights, "airlines": read_airlines, "airports": read_airports}
 
 
 @dataclass(frozen=True)
@@ -78,19 +85,13 @@ MARTS: dict[str, MartSpec] = {
 }
 
 
-def _stored_columns(spark: SparkSession, path: str) -> set[str]:
-    return {c.lower() for c in spark.read.parquet(path).columns}
-
-
-def _check_columns(spark: SparkSession, names: list[str], inputs: Mapping[str, str]) -> None:
-    cache: dict[str, set[str]] = {}
+def _check_columns(names: list[str], stored: Mapping[str, DataFrame]) -> None:
     for name in names:
         for table, cols in MARTS[name].needs.items():
-            if table not in inputs:
+            if table not in stored:
                 raise ValueError(f"mart {name} needs the {table} input path")
-            if table not in cache:
-                cache[table] = _stored_columns(spark, inputs[table])
-            missing = [c for c in cols if c not in cache[table]]
+            present = {c.lower() for c in stored[table].columns}
+            missing = [c for c in cols if c not in present]
             if missing:
                 raise SchemaError(f"mart {name}: {table} lacks columns {missing}")
 
@@ -108,9 +109,10 @@ def refresh_marts(
     if unknown:
         raise ValueError(f"unknown marts: {sorted(unknown)}")
     names = list(results)
-    _check_columns(spark, names, inputs)
     check_result_paths([results[n] for n in names], inputs.values())
-    tables = {t: _READERS[t](spark, p) for t, p in inputs.items()}
+    stored = {t: spark.read.parquet(p) for t, p in inputs.items()}
+    _check_columns(names, stored)
+    tables = {t: conform(df, SCHEMAS[t]) for t, df in stored.items()}
     out = {}
     for name in names:
         write_overwrite(MARTS[name].build(tables), results[name])
