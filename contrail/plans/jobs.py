@@ -43,6 +43,7 @@ class MartSpec:
     needs: Mapping[str, tuple[str, ...]]
     build: Callable[..., DataFrame]
     order: Callable[[], list] | None = None
+    preview_rows: int = 20
 
 
 MARTS: dict[str, MartSpec] = {
@@ -67,6 +68,7 @@ MARTS: dict[str, MartSpec] = {
             "airports": ("iata_code", "country", "airport", "latitude", "longitude"),
         },
         lambda t: marts.flight_details(t["flights"], t["airlines"], t["airports"]),
+        preview_rows=100,
     ),
     "airline_summary": MartSpec(
         {
@@ -81,6 +83,7 @@ MARTS: dict[str, MartSpec] = {
             "airlines": ("iata_code", "airline"),
         },
         lambda t: marts.airline_summary(t["flights"], t["airlines"]),
+        preview_rows=100,
     ),
 }
 
@@ -264,7 +267,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--airports")
     parser.add_argument("--result", help="result folder of a single mart")
     parser.add_argument("--result-root", help="parent folder of all five results")
-    parser.add_argument("--preview", type=int, default=20, help="rows to print after writing")
+    parser.add_argument(
+        "--preview", type=int, help="rows of the written mart to print (20, or 100 for the wide marts)"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"contrail-{args.mart}").getOrCreate()
     inputs = {"flights": args.flights}
@@ -289,7 +294,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--result is required")
     written = refresh_mart(spark, args.mart, inputs, args.result)
     order = MARTS[args.mart].order
-    (written.orderBy(*order()) if order else written).show(args.preview, truncate=True)
+    rows = args.preview if args.preview is not None else MARTS[args.mart].preview_rows
+    (written.orderBy(*order()) if order else written).show(rows, truncate=True)
 
 
 if __name__ == "__main__":
