@@ -7,6 +7,10 @@ Stateful aggregations keep their per-key state in the checkpointed state
 store; results are written by ``foreachBatch`` as whole tables (replaced
 each batch) or appended through the exactly-once file sink.
 
+Files are read with the declared flights schema (names match without
+regard to case); unlike the batch readers, a stream cannot conform each
+file's own types, so landed files must store the declared types.
+
 Each job takes a ``checkpoint`` folder that must live on storage shared
 by the cluster, and by default runs with ``availableNow`` (process what is
 there, then stop); pass ``available_now=False`` to keep it running, in
