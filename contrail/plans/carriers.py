@@ -22,6 +22,7 @@ from contrail.functions.measures import (
 from contrail.functions.stats import ols_columns, pearson
 from contrail.operators.joins import lookup
 from contrail.operators.ranking import top_k_per_group
+from contrail.plans.marts import OUTCOME_SQL_COLUMNS
 from contrail.schemas import DELAY_CAUSES
 from contrail.sources.tables import DataFolder
 
@@ -284,30 +285,18 @@ def run_arrival_delay_regression(spark, data_dir):
     return arrival_delay_regression(DataFolder(spark, data_dir).flights())
 
 
-_OUTCOMES = """
-       count(*) FILTER (WHERE cancelled IS DISTINCT FROM 1
-                          AND diverted IS DISTINCT FROM 1) AS correct_count,
-       count(*) FILTER (WHERE diverted = 1) AS diverted_count,
-       count(*) FILTER (WHERE cancelled = 1) AS cancelled_count,
-       avg(distance) AS avg_distance,
-       avg(air_time) AS avg_air_time,
-       count(*) FILTER (WHERE cancellation_reason = 'A') AS airline_issue_count,
-       count(*) FILTER (WHERE cancellation_reason = 'B') AS weather_issue_count,
-       count(*) FILTER (WHERE cancellation_reason = 'C') AS nas_issue_count,
-       count(*) FILTER (WHERE cancellation_reason = 'D') AS security_issue_count"""
-
 MONTHLY_AIRLINE_SUMMARY_SQL = f"""
 SELECT f.airline AS AIRLINE_CODE, a.airline AS AIRLINE_NAME, f.year, f.month,
        correct_count, diverted_count, cancelled_count, avg_distance, avg_air_time,
        airline_issue_count, weather_issue_count, nas_issue_count, security_issue_count
-FROM (SELECT airline, year, month, {_OUTCOMES}
+FROM (SELECT airline, year, month, {OUTCOME_SQL_COLUMNS}
       FROM flights WHERE year IS NOT NULL AND month IS NOT NULL
       GROUP BY airline, year, month) f
 JOIN airlines a ON f.airline = a.iata_code
 """
 
 AIRLINE_NAME_ROLLUP_SQL = f"""
-SELECT a.airline AS AIRLINE_NAME, count(DISTINCT f.airline) AS codes, {_OUTCOMES}
+SELECT a.airline AS AIRLINE_NAME, count(DISTINCT f.airline) AS codes, {OUTCOME_SQL_COLUMNS}
 FROM flights f JOIN airlines a ON f.airline = a.iata_code
 GROUP BY a.airline
 """

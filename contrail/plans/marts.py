@@ -220,7 +220,7 @@ JOIN airports d ON f.destination_airport = d.iata_code
 JOIN airlines a ON f.airline = a.iata_code
 """
 
-_OUTCOME_SQL = """
+OUTCOME_SQL_COLUMNS = """
        count(*) FILTER (WHERE cancelled IS DISTINCT FROM 1
                           AND diverted IS DISTINCT FROM 1) AS correct_count,
        count(*) FILTER (WHERE diverted = 1) AS diverted_count,
@@ -237,7 +237,7 @@ SELECT a.airline AS AIRLINE_NAME, correct_count, diverted_count, cancelled_count
        avg_distance, avg_air_time,
        airline_issue_count, weather_issue_count, nas_issue_count, security_issue_count
 FROM (
-  SELECT airline AS code, {_OUTCOME_SQL}
+  SELECT airline AS code, {OUTCOME_SQL_COLUMNS}
   FROM flights
   GROUP BY airline
 ) g
@@ -245,7 +245,7 @@ JOIN airlines a ON g.code = a.iata_code
 """
 
 CARRIER_OUTCOMES_BY_CODE_SQL = f"""
-SELECT airline, count(*) AS flights, {_OUTCOME_SQL}
+SELECT airline, count(*) AS flights, {OUTCOME_SQL_COLUMNS}
 FROM flights
 GROUP BY airline
 """
