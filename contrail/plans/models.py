@@ -167,6 +167,41 @@ def airport_location_clusters(airports: DataFrame, k: int = 8, seed: int = 11) -
     )
 
 
+def regional_delay_report(
+    flights: DataFrame, airports: DataFrame, k: int = 8, seed: int = 11
+) -> DataFrame:
+    """Departure punctuality per airport region (``airport_location_clusters``).
+
+    Flights are first reduced to one row per origin code, then labelled with
+    the origin's region, so the join handles airports, not flights. Per
+    region: airports with departures, flights, mean departure delay, share
+    of delays above 15 minutes, cancellation rate and the region centre.
+    Flights from airports without coordinates or not listed are left out.
+    """
+    regions = airport_location_clusters(airports, k, seed).select(
+        "iata_code", "region", "center_latitude", "center_longitude"
+    )
+    by_origin = (
+        flights.where(F.col("origin_airport").isNotNull())
+        .groupBy("origin_airport")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("departure_delay").alias("delay_sum"),
+            F.count("departure_delay").alias("delay_n"),
+            F.count_if(F.col("departure_delay") > 15).alias("late_n"),
+            F.count_if(is_one("cancelled")).alias("cancelled_n"),
+        )
+    )
+    joined = by_origin.join(regions, by_origin["origin_airport"] == regions["iata_code"])
+    return joined.groupBy("region", "center_latitude", "center_longitude").agg(
+        F.count(F.lit(1)).alias("airports"),
+        F.sum("n").cast("long").alias("flights"),
+        F.try_divide(F.sum("delay_sum"), F.sum("delay_n")).alias("avg_departure_delay"),
+        F.try_divide(F.sum("late_n").cast("double"), F.sum("delay_n")).alias("late_share"),
+        (F.sum("cancelled_n") / F.sum("n")).alias("cancel_rate"),
+    )
+
+
 def daily_delay_history(flights: DataFrame) -> DataFrame:
     """Mean departure delay per origin and real calendar date."""
     date = F.try_make_timestamp(
@@ -240,5 +275,10 @@ def run_airport_location_clusters(spark, data_dir):
     return airport_location_clusters(DataFolder(spark, data_dir).airports())
 
 
+def run_regional_delay_report(spark, data_dir):
+    folder = DataFolder(spark, data_dir)
+    return regional_delay_report(folder.flights(), folder.airports())
+
+
 def run_daily_delay_forecast(spark, data_dir):
     return daily_delay_forecast(DataFolder(spark, data_dir).flights())

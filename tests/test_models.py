@@ -78,3 +78,32 @@ def test_forecast_matches_least_squares_per_hub(spark, sf001):
         assert r["last_date"] == last and r["forecast_date"] == last + timedelta(days=1)
         assert math.isclose(r["ar_slope"], slope, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(r["forecast_mean_delay"], intercept + slope * series[last], rel_tol=1e-6)
+
+
+def test_regional_report_adds_up_over_regions(spark, sf001):
+    folder = DataFolder(spark, sf001)
+    clusters = {r["iata_code"]: r["region"] for r in models.airport_location_clusters(folder.airports()).collect()}
+    rows = duckdb.sql(
+        f"SELECT origin_airport, departure_delay, cancelled FROM '{sf001}/flights.parquet' "
+        f"WHERE origin_airport IS NOT NULL"
+    ).fetchall()
+    want = defaultdict(lambda: [0, 0.0, 0, 0, 0, set()])
+    for o, delay, cancelled in rows:
+        if o not in clusters:
+            continue
+        w = want[clusters[o]]
+        w[0] += 1
+        w[5].add(o)
+        if delay is not None:
+            w[1] += delay
+            w[2] += 1
+            w[3] += delay > 15
+        w[4] += cancelled == 1
+    got = models.regional_delay_report(folder.flights(), folder.airports()).collect()
+    assert {r["region"] for r in got} == set(want)
+    for r in got:
+        n, total, delays, late, cancelled, airports = want[r["region"]]
+        assert r["flights"] == n and r["airports"] == len(airports)
+        assert math.isclose(r["avg_departure_delay"], total / delays, rel_tol=1e-9)
+        assert math.isclose(r["late_share"], late / delays, rel_tol=1e-9)
+        assert math.isclose(r["cancel_rate"], cancelled / n, rel_tol=1e-9)
