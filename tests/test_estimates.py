@@ -1,12 +1,15 @@
 """Approximate queries checked against exact answers and their error bounds."""
 
 import duckdb
+import pytest
 
 from contrail.plans import estimates
 from contrail.sources.tables import DataFolder
 
 
-def test_distinct_aircraft_per_route_within_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_aircraft_per_route_within_bounds(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     exact = {
         (o, d): (n, a)
         for o, d, n, a in duckdb.sql(
@@ -42,7 +45,9 @@ def test_distinct_routes_per_airline_within_bounds(spark, data_root):
             assert est == ex if ex <= 10 else abs(est - ex) <= 0.05 * ex
 
 
-def test_delay_quantiles_rank_error(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delay_quantiles_rank_error(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     values = {}
     for o, d in duckdb.sql(
         f"SELECT origin_airport, departure_delay FROM '{sf001}/flights.parquet' "

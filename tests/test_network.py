@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 
 import duckdb
 import numpy as np
+import pytest
 
 from contrail.plans import network
 from contrail.sources.tables import DataFolder
@@ -59,7 +60,9 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_components_match_union_find(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     nodes = _nodes(sf001)
     parent = {c: c for c in nodes}
 
@@ -81,7 +84,9 @@ def test_components_match_union_find(spark, sf001):
     assert {r["code"]: (r["component"], r["component_size"]) for r in got} == want
 
 
-def test_hops_and_shortest_distance_match_bfs_and_dijkstra(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hops_and_shortest_distance_match_bfs_and_dijkstra(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     adj = defaultdict(list)
     for o, d, _, dist in _edges(sf001):
         adj[o].append((d, dist))
