@@ -46,11 +46,16 @@ def cancellation_features(flights: DataFrame) -> DataFrame:
 
 
 def _cancellation_pipeline(reg: float, max_iter: int) -> Pipeline:
-    stages = []
-    for c in _CATEGORICAL:
-        stages.append(
-            StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+    # One indexer for all categorical columns: their value counts are found
+    # in a single pass over the flights.
+    stages = [
+        StringIndexer(
+            inputCols=_CATEGORICAL,
+            outputCols=[f"{c}_idx" for c in _CATEGORICAL],
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
         )
+    ]
     stages.append(
         OneHotEncoder(
             inputCols=[f"{c}_idx" for c in _CATEGORICAL],
