@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import marts
-from contrail.sources.sinks import check_result_paths, scratch_path, write_overwrite
+from contrail.sources.sinks import check_result_paths, preview, scratch_path, write_overwrite
 from contrail.schemas import SCHEMAS
 from contrail.sources.tables import (
     DataFolder,
@@ -153,7 +153,7 @@ def mart_preview(
     """Write top_routes to ``result_path``, then preview the first ``n`` rows
     of the folder in the mart's order."""
     written = refresh_mart(spark, "top_routes", {"flights": flights_path}, result_path)
-    return written.orderBy(*marts.top_routes_order()).limit(n)
+    return preview(written, marts.top_routes_order(), n)
 
 
 def dedupe_flights_job(spark: SparkSession, flights_path: str, result_path: str) -> DataFrame:
