@@ -83,3 +83,13 @@ def test_path_checks():
     with pytest.raises(PathConflictError):
         check_result_paths(["file:///a/in/x"], ["/a/in"])
     check_result_paths(["s3a://b/x"], ["/x"])
+
+
+def test_upper_case_stored_names_give_the_same_mart(spark, sf0001, tmp_dir):
+    from contrail.plans.marts import TOP_ROUTES_SQL
+
+    raw = spark.read.parquet(f"{sf0001}/flights.parquet")
+    upper = f"{tmp_dir}/upper"
+    raw.select([raw[c].alias(c.upper()) for c in raw.columns]).write.parquet(upper)
+    got = jobs.refresh_mart(spark, "top_routes", {"flights": upper}, f"{tmp_dir}/out")
+    same_rows(got.collect(), duck(sf0001, TOP_ROUTES_SQL))
