@@ -32,11 +32,31 @@ def _state_side(state: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(state) if nodes <= BROADCAST_NODES else state
 
 
+# Rows of per-node state or edges per partition; both are small rows, so
+# this keeps partitions at a few MiB whatever spark.sql.shuffle.partitions is.
+ROWS_PER_PARTITION = 200_000
+
+
+def _partitions(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` cached in as many partitions as its row count needs.
+
+    A cached plan keeps the partitioning it was computed with, so without
+    this every round would run one task per shuffle partition of the job
+    that built the edges.
+    """
+    return df.repartition(_partitions(df.count())).cache()
+
+
 class _Rounds:
     """Materialises the state of each round: cached, or checkpointed every
     few rounds, releasing the previous round once the new one exists."""
 
-    def __init__(self, every: int = CHECKPOINT_EVERY):
+    def __init__(self, partitions: int | None = None, every: int = CHECKPOINT_EVERY):
+        self.partitions = partitions
         self.every = every
         self.count = 0
         self.held: DataFrame | None = None
@@ -44,6 +64,8 @@ class _Rounds:
     def keep(self, df: DataFrame) -> DataFrame:
         """Mark ``df`` for materialisation by the next action on it."""
         self.count += 1
+        if self.partitions:
+            df = df.coalesce(self.partitions)
         if self.count % self.every == 0:
             ensure_checkpoint_dir(df.sparkSession)
             new = df.checkpoint(eager=True)
@@ -105,18 +127,18 @@ def pagerank(
     attrs = nodes.join(out, nodes["code"] == out["src"], "left").select(
         "code", F.col("out_weight").isNull().alias("dangling")
     )
-    steps = _with_self_edges(attrs, probs, p=0.0).cache()
+    steps = _sized(_with_self_edges(attrs, probs, p=0.0))
     n = attrs.count()
     if n == 0:
         steps.unpersist()
         return attrs.select("code", F.lit(None).cast("double").alias("rank"))
-    rounds = _Rounds()
+    rounds = _Rounds(_partitions(n))
     state = attrs.select("code", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
         side = _state_side(state.select(F.col("code").alias("src"), "rank", "dangling"), n)
-        spread = steps.join(side, "src")
+        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
         grouped = spread.groupBy(F.col("dst").alias("code")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("c"),
             F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_old"),
@@ -154,13 +176,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
     both = both.where(F.col("src") != F.col("dst")).distinct()
-    steps = _with_self_edges(nodes, both).cache()
+    steps = _sized(_with_self_edges(nodes, both))
     n = nodes.count()
-    rounds = _Rounds()
+    rounds = _Rounds(_partitions(n))
     labels = nodes.select("code", F.col("code").alias("label"))
     for _ in range(max_rounds):
         side = _state_side(labels.select(F.col("code").alias("src"), "label"), n)
-        spread = steps.join(side, "src")
+        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
         new = rounds.keep(
             spread.groupBy(F.col("dst").alias("code")).agg(
                 F.min("label").alias("label"),
@@ -197,13 +219,13 @@ def _relax(
     nodes = weighted.select(F.col("src").alias("code")).union(
         weighted.select(F.col("dst").alias("code"))
     ).union(spark.createDataFrame([(source,)], "code string")).distinct()
-    steps = _with_self_edges(nodes, weighted, w=0).cache()
+    steps = _sized(_with_self_edges(nodes, weighted, w=0))
     n = nodes.count()
-    rounds = _Rounds()
+    rounds = _Rounds(_partitions(n))
     best = spark.createDataFrame([(source, 0, 0)], "code string, dist bigint, legs int")
     for _ in range(max_rounds):
         side = _state_side(best.select(F.col("code").alias("src"), "dist", "legs"), n)
-        spread = steps.join(side, "src")
+        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
         cand = spread.select(
             F.col("dst").alias("code"),
             F.struct(
