@@ -1,7 +1,9 @@
 """The route network: airports as nodes, flown routes as directed edges.
 
-Edges are aggregated from the flights first (one row per route with its
-flight count or shortest recorded distance), so the iterative algorithms
+The flights are scanned once per query: they are reduced to one row per
+stored (origin, destination) pair with its flight count and shortest
+recorded distance, kept in memory, and nodes, edges and the busiest
+origin are all read from that small table. The iterative algorithms then
 run over routes, not flights.
 """
 
@@ -14,78 +16,96 @@ from contrail.operators import graph
 from contrail.sources.tables import DataFolder
 
 
-def route_nodes(flights: DataFrame) -> DataFrame:
+def route_counts(flights: DataFrame) -> DataFrame:
+    """One row per stored (origin, destination) pair, NULL codes included:
+    ``weight`` (rows, cancelled ones included) and ``min_distance``."""
+    return flights.groupBy(
+        F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst")
+    ).agg(F.count(F.lit(1)).alias("weight"), F.min("distance").alias("min_distance"))
+
+
+def route_nodes(routes: DataFrame) -> DataFrame:
     """Distinct non-NULL codes used as origin or destination: (code)."""
     return (
-        flights.select(F.explode(F.array("origin_airport", "destination_airport")).alias("code"))
+        routes.select(F.explode(F.array("src", "dst")).alias("code"))
         .where(F.col("code").isNotNull())
         .distinct()
     )
 
 
-def route_edges(flights: DataFrame) -> DataFrame:
-    """Directed routes with both codes present: (src, dst, weight = flights)."""
-    return (
-        flights.where(
-            F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull()
-        )
-        .groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("weight"))
+def route_edges(routes: DataFrame) -> DataFrame:
+    """Directed routes with both codes present: (src, dst, weight)."""
+    return routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
+        "src", "dst", "weight"
     )
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
+def busiest_origin(routes: DataFrame) -> str | None:
     """The origin code with the most rows; ties go to the smallest code."""
     row = (
-        flights.where(F.col("origin_airport").isNotNull())
-        .groupBy("origin_airport")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("origin_airport"))
+        routes.where(F.col("src").isNotNull())
+        .groupBy("src")
+        .agg(F.sum("weight").alias("n"))
+        .orderBy(F.col("n").desc(), F.col("src"))
         .first()
     )
-    return None if row is None else row["origin_airport"]
+    return None if row is None else row["src"]
 
 
-def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
-    """PageRank of airports over routes weighted by their flights."""
-    edges = route_edges(flights).cache()
+def _with_routes(flights: DataFrame, run):
+    routes = route_counts(flights).cache()
     try:
-        return graph.pagerank(route_nodes(flights), edges, damping=damping, tol=tol)
+        return run(routes)
     finally:
-        edges.unpersist()
+        routes.unpersist()
+
+
+def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+    """PageRank of airports over routes weighted by their flights."""
+    return _with_routes(
+        flights,
+        lambda routes: graph.pagerank(
+            route_nodes(routes), route_edges(routes), damping=damping, tol=tol
+        ),
+    )
 
 
 def route_network_components(flights: DataFrame) -> DataFrame:
     """Connected parts of the undirected route network, labelled by their
     smallest code."""
-    return graph.connected_components(route_nodes(flights), route_edges(flights))
+    return _with_routes(
+        flights, lambda routes: graph.connected_components(route_nodes(routes), route_edges(routes))
+    )
 
 
 def hops_from_hub(flights: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest legs from ``source`` (default: the busiest origin) to each
     reachable airport."""
-    source = source if source is not None else busiest_origin(flights)
-    if source is None:
-        return flights.sparkSession.createDataFrame([], "code string, hops int")
-    return graph.bfs_hops(route_edges(flights), source)
+
+    def run(routes: DataFrame) -> DataFrame:
+        start = source if source is not None else busiest_origin(routes)
+        if start is None:
+            return flights.sparkSession.createDataFrame([], "code string, hops int")
+        return graph.bfs_hops(route_edges(routes), start)
+
+    return _with_routes(flights, run)
 
 
 def shortest_distance_from_hub(flights: DataFrame, source: str | None = None) -> DataFrame:
     """Least total recorded distance from ``source`` (default: the busiest
-    origin) to each reachable airport, with the fewest legs at that distance."""
-    source = source if source is not None else busiest_origin(flights)
-    if source is None:
-        return flights.sparkSession.createDataFrame([], "code string, miles bigint, legs int")
-    edges = flights.where(
-        F.col("origin_airport").isNotNull()
-        & F.col("destination_airport").isNotNull()
-        & F.col("distance").isNotNull()
-    ).select(
-        F.col("origin_airport").alias("src"),
-        F.col("destination_airport").alias("dst"),
-        F.col("distance").cast("long").alias("length"),
-    )
-    return graph.shortest_paths(edges, source)
+    origin) to each reachable airport, with the fewest legs at that distance.
+    A route's length is the smallest distance recorded on it."""
+
+    def run(routes: DataFrame) -> DataFrame:
+        start = source if source is not None else busiest_origin(routes)
+        if start is None:
+            return flights.sparkSession.createDataFrame([], "code string, miles bigint, legs int")
+        edges = routes.where(
+            F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("min_distance").isNotNull()
+        ).select("src", "dst", F.col("min_distance").cast("long").alias("length"))
+        return graph.shortest_paths(edges, start)
+
+    return _with_routes(flights, run)
 
 
 def run_airport_pagerank(spark, data_dir):
