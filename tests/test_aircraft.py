@@ -83,3 +83,33 @@ def test_chains_and_breaks_on_odd_tables(spark, data_root):
         assert (r["legs"], r["itinerary"], r["breaks"]) == chains[(r["tail_number"], r["year"], r["month"], r["day"])]
     assert sorted(map(tuple, aircraft.aircraft_rotation_breaks(flights).collect())) == sorted(breaks)
     assert sum(c[2] for c in chains.values()) == len(breaks)
+
+
+def test_random_rotations_match_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up legs: few tails and minutes, so buckets hold several legs.
+    leg = st.builds(
+        lambda tail, sched, fn, o, d, cancelled: _day(tail, sched, fn, o, d, cancelled=cancelled),
+        st.sampled_from(["N1", "N2", ""]),
+        st.sampled_from([600, 601, 900]),
+        st.integers(1, 4),
+        st.sampled_from(["AAA", "BBB", "CCC"]),
+        st.sampled_from(["AAA", "BBB", "CCC"]),
+        st.sampled_from([0, 1, None]),
+    )
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(leg, min_size=1, max_size=30))
+    def check(rows):
+        flights = flights_df(spark, rows)
+        chains, breaks = _expected(rows)
+        got = {
+            (r["tail_number"], r["year"], r["month"], r["day"]): (r["legs"], r["itinerary"], r["breaks"])
+            for r in aircraft.aircraft_daily_chains(flights).collect()
+        }
+        assert got == chains
+        assert sorted(map(tuple, aircraft.aircraft_rotation_breaks(flights).collect())) == sorted(breaks)
+
+    check()
