@@ -125,3 +125,21 @@ def test_streams_over_an_empty_folder_give_empty_results(spark, sf0001, tmp_dir)
     assert top.count() == 0 and top.columns == ["TAIL_NUMBER", "count"]
     refreshed = streaming.incremental_mart_refresh(spark, land, airlines, f"{tmp_dir}/i", f"{tmp_dir}/ist")
     assert refreshed.count() == 0
+
+
+def test_streams_over_the_odd_tables_equal_batch_results(spark, data_root, tmp_dir):
+    odd = DataFolder(spark, f"{data_root}/odd")
+    flights = odd.flights()
+    land = f"{tmp_dir}/in"
+    parts = [flights.where(F.col("month") <= 4), flights.where(F.col("month") > 4),
+             flights.where(F.col("month").isNull())]
+    summary_args = (odd.path("airlines"), f"{tmp_dir}/s", f"{tmp_dir}/sck")
+    daily_args = (f"{tmp_dir}/d", f"{tmp_dir}/dck")
+    for part in parts:
+        _land(part, land, 2)
+        summary = streaming.streaming_airline_summary(spark, land, *summary_args)
+        daily = streaming.streaming_daily_counts_dedup(spark, land, *daily_args)
+    landed = read_flights(spark, land)
+    same_rows(summary.collect(), marts.airline_summary(landed, odd.airlines()).collect())
+    want = traffic.daily_operations(dedupe_flights(landed)).select("year", "month", "day", "flights", "cancelled")
+    same_rows(daily.collect(), want.collect())
