@@ -1,24 +1,27 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Every algorithm keeps its per-node state as a DataFrame and advances it
-with joins and grouped aggregations, one round per Spark job. Each round's
-state is written with a reliable ``checkpoint()`` under the shared folder,
-which cuts the lineage so that neither plan analysis nor recovery after a
-lost executor grows with the number of rounds; the state is one small row
-per node. The few scalars a round needs (a change count, a convergence
-measure) are observed while that write runs and are all that reaches the
-driver.
+with joins and grouped aggregations, one round per Spark job. Only a few
+scalars per round (a change count, a convergence measure) reach the
+driver. Each round's state is written with a reliable ``checkpoint()``
+under the shared folder (or cached, when a caller asks for a longer
+checkpoint interval), which cuts the lineage so that neither plan analysis
+nor recovery after a lost executor grows with the number of rounds. The
+state is one small row per node, so writing it costs less than re-planning
+a growing lineage.
 
 Node keys are strings compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.sources.sinks import ensure_checkpoint_dir
 
+CHECKPOINT_EVERY = 1
+
 # Per-node state is broadcast to the edge join when the node count, which
 # is counted before the first round, is at most this; beyond it the join is
 # shuffled like any other.
@@ -49,28 +52,41 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 class _Rounds:
-    """Writes the state of each round with a reliable checkpoint, and reads
-    the round's convergence measures while that write runs (an observation
-    on the written DataFrame), so a round costs one Spark job."""
+    """Materialises the state of each round: cached, or checkpointed every
+    few rounds, releasing the previous round once the new one exists."""
 
-    def __init__(self, partitions: int | None = None):
+    def __init__(self, partitions: int | None = None, every: int = CHECKPOINT_EVERY):
         self.partitions = partitions
+        self.every = every
+        self.count = 0
+        self.held: DataFrame | None = None
 
-    def keep(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
-        """Checkpoint ``df`` as the new state; returns it with ``metrics``."""
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Mark ``df`` for materialisation by the next action on it."""
+        self.count += 1
         if self.partitions:
             df = df.coalesce(self.partitions)
-        observed = Observation() if metrics else None
-        if observed is not None:
-            df = df.observe(observed, *metrics)
-        ensure_checkpoint_dir(df.sparkSession)
-        new = df.checkpoint(eager=True)
-        return new, (observed.get if observed is not None else {})
+        if self.count % self.every == 0:
+            ensure_checkpoint_dir(df.sparkSession)
+            new = df.checkpoint(eager=True)
+        else:
+            new = df.cache()
+        return new
+
+    def swap(self, new: DataFrame) -> None:
+        """``new`` is materialised: drop the round before it."""
+        if self.held is not None:
+            self.held.unpersist()
+        self.held = new
 
     def finish(self, result: DataFrame) -> DataFrame:
-        """Write the result out so that it outlives the query's cached inputs."""
+        """Write the result out so that it outlives the cached rounds."""
         ensure_checkpoint_dir(result.sparkSession)
-        return result.checkpoint(eager=True)
+        out = result.checkpoint(eager=True)
+        if self.held is not None:
+            self.held.unpersist()
+            self.held = None
+        return out
 
 
 def _with_self_edges(nodes: DataFrame, edges: DataFrame, **self_values) -> DataFrame:
@@ -128,7 +144,7 @@ def pagerank(
             F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_old"),
             F.max(F.when(F.col("is_self"), F.col("dangling"))).alias("dangling"),
         )
-        new, row = rounds.keep(
+        new = rounds.keep(
             grouped.select(
                 "code",
                 "dangling",
@@ -136,10 +152,13 @@ def pagerank(
                     "rank"
                 ),
                 "_old",
-            ),
+            )
+        )
+        row = new.agg(
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-        )
+        ).first()
+        rounds.swap(new)
         state = new.drop("_old")
         dangling_mass = row["d"] or 0.0
         if row["change"] is None or row["change"] <= tol:
@@ -164,15 +183,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         side = _state_side(labels.select(F.col("code").alias("src"), "label"), n)
         spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
-        new, row = rounds.keep(
+        new = rounds.keep(
             spread.groupBy(F.col("dst").alias("code")).agg(
                 F.min("label").alias("label"),
                 F.max(F.when(F.col("is_self"), F.col("label"))).alias("_old"),
-            ),
-            F.count_if(F.col("label") != F.col("_old")).alias("changed"),
+            )
         )
+        changed = new.where(F.col("label") != F.col("_old")).count()
+        rounds.swap(new)
         labels = new.drop("_old")
-        if row["changed"] == 0:
+        if changed == 0:
             break
     sizes = labels.groupBy(F.col("label").alias("_comp")).agg(
         F.count(F.lit(1)).alias("component_size")
@@ -214,7 +234,7 @@ def _relax(
             ).alias("c"),
             F.when(F.col("is_self"), F.struct("dist", "legs")).alias("o"),
         )
-        new, row = rounds.keep(
+        new = rounds.keep(
             cand.groupBy("code")
             .agg(F.min("c").alias("b"), F.max("o").alias("o"))
             .select(
@@ -222,11 +242,12 @@ def _relax(
                 F.col("b.dist").alias("dist"),
                 F.col("b.legs").alias("legs"),
                 (F.col("o").isNull() | (F.col("o") != F.col("b"))).alias("_changed"),
-            ),
-            F.count_if(F.col("_changed")).alias("changed"),
+            )
         )
+        changed = new.where("_changed").count()
+        rounds.swap(new)
         best = new.drop("_changed")
-        if row["changed"] == 0:
+        if changed == 0:
             break
     else:
         steps.unpersist()
