@@ -11,6 +11,9 @@ from pyspark.sql.functions import arrow_udf
 from contrail.llm.rows import packed, unpacked
 from contrail.llm.textbatch import BLANKS
 
+#: Rows that hold a common line are dealt to so many tasks.
+SPREAD = 16
+
 _KEPT = "struct<text: binary, n_lines: long, n_dropped: long>"
 
 
@@ -71,8 +74,13 @@ def drop_common_lines(
         F.explode(line_keys(text.cast("binary"))).alias("line"),
     )
     common = keys.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
+    part = F.pmod(F.xxhash64("id", "text_key"), F.lit(SPREAD)).alias("part")
+    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(SPREAD)])).alias("part")
     dropped = (
-        keys.join(common, "line").groupBy("id", "text_key").agg(F.collect_set("line").alias("lines"))
+        keys.select("*", part)
+        .join(common.select("line", parts), ["line", "part"])
+        .groupBy("id", "text_key")
+        .agg(F.collect_set("line").alias("lines"))
     )
     rows = packed(docs, doc=F.col(f"`{id_col}`"), key=F.xxhash64(text), body=text.cast("binary"))
     same = rows["doc"].eqNullSafe(dropped["id"]) & (rows["key"] == dropped["text_key"])

@@ -23,3 +23,11 @@ def unpacked(df: DataFrame, columns: list[str], **results: Column) -> DataFrame:
     ]
     rest = [value.alias(name) for name, value in results.items() if name.lower() in by_name]
     return df.select(*kept, *rest)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
