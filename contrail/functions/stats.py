@@ -18,8 +18,9 @@ def _col(c: str | Column) -> Column:
 
 
 def _clamp(c: Column) -> Column:
-    # least/greatest skip NULLs, so keep NULL explicitly.
-    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
+    # least and greatest skip NULLs and rank NaN above every number, so keep both.
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
+    return F.when(F.isnan(c), c).when(c.isNotNull(), within)
 
 
 def pearson(y: str | Column, x: str | Column) -> Column:

@@ -1,14 +1,12 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Every algorithm keeps its per-node state as a DataFrame and advances it
-with joins and grouped aggregations, one round per Spark job. Only a few
-scalars per round (a change count, a convergence measure) reach the
-driver. Each round's state is written with a reliable ``checkpoint()``
-under the shared folder (or cached, when a caller asks for a longer
-checkpoint interval), which cuts the lineage so that neither plan analysis
-nor recovery after a lost executor grows with the number of rounds. The
-state is one small row per node, so writing it costs less than re-planning
-a growing lineage.
+with joins and grouped aggregations until nothing changes any more. Only a
+few scalars per round (a change count, a convergence measure) reach the
+driver. Each state is written to a scratch table under the shared folder,
+which cuts the lineage and lets the planner choose joins by its real size;
+the state before it is then deleted. Values meant for a node are combined
+in each task before they are shuffled to it, so a hub costs one row per task.
 
 Node keys are strings compared exactly.
 """
@@ -18,19 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.sources.sinks import ensure_checkpoint_dir
-
-CHECKPOINT_EVERY = 1
-
-# Per-node state is broadcast to the edge join when the node count, which
-# is counted before the first round, is at most this; beyond it the join is
-# shuffled like any other.
-BROADCAST_NODES = 2_000_000
-
-
-def _state_side(state: DataFrame, nodes: int) -> DataFrame:
-    return F.broadcast(state) if nodes <= BROADCAST_NODES else state
+from contrail.sources.sinks import remove_scratch, stored
 
+#: PageRank rounds between two stored states.
+CHAIN = 10
 
 # Rows of per-node state or edges per partition; both are small rows, so
 # this keeps partitions at a few MiB whatever spark.sql.shuffle.partitions is.
@@ -52,41 +41,20 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 class _Rounds:
-    """Materialises the state of each round: cached, or checkpointed every
-    few rounds, releasing the previous round once the new one exists."""
+    """Stores the state of each round and deletes the one before it."""
 
-    def __init__(self, partitions: int | None = None, every: int = CHECKPOINT_EVERY):
+    def __init__(self, partitions: int):
         self.partitions = partitions
-        self.every = every
-        self.count = 0
-        self.held: DataFrame | None = None
+        self.held: str | None = None
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Mark ``df`` for materialisation by the next action on it."""
-        self.count += 1
-        if self.partitions:
-            df = df.coalesce(self.partitions)
-        if self.count % self.every == 0:
-            ensure_checkpoint_dir(df.sparkSession)
-            new = df.checkpoint(eager=True)
-        else:
-            new = df.cache()
-        return new
-
-    def swap(self, new: DataFrame) -> None:
-        """``new`` is materialised: drop the round before it."""
+        new, path = stored(df.coalesce(self.partitions), "rounds")
         if self.held is not None:
-            self.held.unpersist()
-        self.held = new
+            remove_scratch(df.sparkSession, self.held)
+        self.held = path
+        return new
 
-    def finish(self, result: DataFrame) -> DataFrame:
-        """Write the result out so that it outlives the cached rounds."""
-        ensure_checkpoint_dir(result.sparkSession)
-        out = result.checkpoint(eager=True)
-        if self.held is not None:
-            self.held.unpersist()
-            self.held = None
-        return out
+    finish = keep
 
 
 def _with_self_edges(nodes: DataFrame, edges: DataFrame, **self_values) -> DataFrame:
@@ -106,69 +74,53 @@ def _with_self_edges(nodes: DataFrame, edges: DataFrame, **self_values) -> DataF
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-9,
-    max_rounds: int = 1000,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``code``) over weighted ``edges``
     (``src``, ``dst``, ``weight``), with dangling mass spread evenly.
 
-    Rounds stop when no rank changes by more than ``tol`` relative to its
-    value; the remaining relative error is then below ``tol * d / (1 - d)``.
-    Returns (code, rank) with ranks adding up to 1.
+    The rounds leave the dangling mass out and the ranks are scaled to add up
+    to 1 at the end, which gives the same ranks. CHAIN rounds run as one job.
+    ``tol`` bounds the relative error of each rank: if the last round changed
+    no rank by more than a share c, the rounds still to come add at most
+    c * largest rank / least possible rank. Returns (code, rank).
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     nodes = nodes.select("code").distinct()
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     probs = edges.join(out, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_weight")).cast("double").alias("p")
     )
-    attrs = nodes.join(out, nodes["code"] == out["src"], "left").select(
-        "code", F.col("out_weight").isNull().alias("dangling")
-    )
-    steps = _sized(_with_self_edges(attrs, probs, p=0.0))
-    n = attrs.count()
+    n = nodes.count()
     if n == 0:
-        steps.unpersist()
-        return attrs.select("code", F.lit(None).cast("double").alias("rank"))
+        return nodes.select("code", F.lit(None).cast("double").alias("rank"))
+    steps = _sized(_with_self_edges(nodes, probs, p=0.0))
     rounds = _Rounds(_partitions(n))
-    state = attrs.select("code", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        side = _state_side(state.select(F.col("code").alias("src"), "rank", "dangling"), n)
-        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
-        grouped = spread.groupBy(F.col("dst").alias("code")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c"),
-            F.max(F.when(F.col("is_self"), F.col("rank"))).alias("_old"),
-            F.max(F.when(F.col("is_self"), F.col("dangling"))).alias("dangling"),
-        )
-        new = rounds.keep(
-            grouped.select(
-                "code",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))).alias(
-                    "rank"
-                ),
-                "_old",
+    state = nodes.select("code", F.lit(base).alias("rank"))
+    while True:
+        for _ in range(CHAIN):
+            sent = steps.join(state.select(F.col("code").alias("src"), "rank"), "src")
+            state = sent.groupBy(F.col("dst").alias("code")).agg(
+                (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"),
+                F.max(F.when(F.col("is_self"), F.col("rank"))).alias("before"),
             )
-        )
-        row = new.agg(
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("d"),
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+        state = rounds.keep(state)
+        change, largest, total = state.agg(
+            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")),
+            F.max("rank"),
+            F.sum("rank"),
         ).first()
-        rounds.swap(new)
-        state = new.drop("_old")
-        dangling_mass = row["d"] or 0.0
-        if row["change"] is None or row["change"] <= tol:
+        # Rounding alone changes ranks by a few units in the last place.
+        if change * largest / base <= tol or change < 1e-15:
             break
-    result = rounds.finish(state.select("code", "rank"))
+    result = rounds.finish(state.select("code", (F.col("rank") / F.lit(total)).alias("rank")))
     steps.unpersist()
     return result
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node key of its undirected component
     by min-label propagation. Returns (code, component, component_size)."""
     nodes = nodes.select("code").distinct()
@@ -180,9 +132,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     n = nodes.count()
     rounds = _Rounds(_partitions(n))
     labels = nodes.select("code", F.col("code").alias("label"))
-    for _ in range(max_rounds):
-        side = _state_side(labels.select(F.col("code").alias("src"), "label"), n)
-        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
+    while True:
+        spread = steps.join(labels.select(F.col("code").alias("src"), "label"), "src")
         new = rounds.keep(
             spread.groupBy(F.col("dst").alias("code")).agg(
                 F.min("label").alias("label"),
@@ -190,7 +141,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             )
         )
         changed = new.where(F.col("label") != F.col("_old")).count()
-        rounds.swap(new)
         labels = new.drop("_old")
         if changed == 0:
             break
@@ -206,9 +156,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return result
 
 
-def _relax(
-    edges: DataFrame, source: str, length: str | None, max_rounds: int
-) -> DataFrame:
+def _relax(edges: DataFrame, source: str, length: str | None) -> DataFrame:
     """Shortest (length, edge count) from ``source``; unit lengths when
     ``length`` is None. Returns (code, dist, legs)."""
     spark = edges.sparkSession
@@ -223,9 +171,8 @@ def _relax(
     n = nodes.count()
     rounds = _Rounds(_partitions(n))
     best = spark.createDataFrame([(source, 0, 0)], "code string, dist bigint, legs int")
-    for _ in range(max_rounds):
-        side = _state_side(best.select(F.col("code").alias("src"), "dist", "legs"), n)
-        spread = steps.join(side, "src").repartition(rounds.partitions, "dst")
+    while True:
+        spread = steps.join(best.select(F.col("code").alias("src"), "dist", "legs"), "src")
         cand = spread.select(
             F.col("dst").alias("code"),
             F.struct(
@@ -245,25 +192,21 @@ def _relax(
             )
         )
         changed = new.where("_changed").count()
-        rounds.swap(new)
         best = new.drop("_changed")
         if changed == 0:
             break
-    else:
-        steps.unpersist()
-        raise RuntimeError("distances still changing: a cycle of negative length?")
     result = rounds.finish(best)
     steps.unpersist()
     return result
 
 
-def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to each reachable node: (code, hops)."""
-    out = _relax(edges, source, None, max_rounds)
+    out = _relax(edges, source, None)
     return out.select("code", F.col("legs").alias("hops"))
 
 
-def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: str) -> DataFrame:
     """Least total ``length`` from ``source`` along directed edges, and the
     fewest edges among paths of that length: (code, miles, legs).
 
@@ -272,5 +215,5 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 100000) -> D
     """
     if edges.where(F.col("length") < 0).limit(1).count() > 0:
         raise ValueError("edge lengths must not be negative")
-    out = _relax(edges, source, "length", max_rounds)
+    out = _relax(edges, source, "length")
     return out.select("code", F.col("dist").alias("miles"), "legs")

@@ -3,7 +3,7 @@
 Distinct counts use Spark's DataSketches HLL aggregate. Values are hashed
 to 64 bits first, so every value (the empty string included) is counted;
 small sets stay in the sketch's exact list mode, and large ones have a
-relative standard error of about 1.6% at the default ``lg_k`` of 12.
+relative standard error of about 1.1% at the default ``lg_k`` of 13.
 Sketches merge in the partial aggregation, so a hot group costs one sketch
 per task, not a shuffle of its rows.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_LG_K = 12
+DEFAULT_LG_K = 13
 
 
 def distinct_key(*cols: str | Column) -> Column:

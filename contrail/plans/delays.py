@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.stats import ols_columns
 from contrail.schemas import DELAY_CAUSES
+from contrail.sources.sinks import stored
 from contrail.sources.tables import DataFolder
 
 
@@ -35,9 +36,9 @@ def departure_delay_outliers(flights: DataFrame, z: float = 4.0) -> DataFrame:
     """Flights whose departure delay exceeds their origin's mean by more than
     ``z`` population standard deviations.
 
-    Airport statistics are aggregated first (one small row per airport) and
-    joined back to the flights; at run time AQE broadcasts the statistics,
-    or splits the hub's partition if the join stays shuffled.
+    Airport statistics are aggregated first, one small row per airport, and
+    stored, so that the join back to the flights is planned with their real
+    size and the flights stay where they are.
     """
     stats = (
         flights.where(F.col("origin_airport").isNotNull())
@@ -48,6 +49,7 @@ def departure_delay_outliers(flights: DataFrame, z: float = 4.0) -> DataFrame:
         )
         .where(F.col("airport_std") > 0)
     )
+    stats, _ = stored(stats, "airport_delays")
     cand = flights.where(
         F.col("origin_airport").isNotNull() & F.col("departure_delay").isNotNull()
     ).select(

@@ -98,18 +98,21 @@ def approx_top_aircraft(flights: DataFrame, k: int = 10, tracked: int = 10000) -
 def sampled_route_air_time(
     flights: DataFrame, fraction: float = 0.2, seed: int = 7, min_sampled: int = 10
 ) -> DataFrame:
-    """Mean air time per busy route estimated from a Bernoulli sample.
+    """Mean air time per busy route estimated from a uniform sample.
 
-    Each flight is kept with probability ``fraction`` (reproducible for a
-    given ``seed`` and input layout). Routes with at least ``min_sampled``
+    A hash of a flight's values and ``seed`` decides whether it is kept, with
+    probability ``fraction``, so the sample doesn't depend on how the rows are
+    stored or split; exact copies are kept or left together. Routes with at least ``min_sampled``
     sampled flights carrying an air time are reported with the sample size,
     the estimated mean and its standard error.
     """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *sorted(flights.columns)), F.lit(1 << 30))
     sample = flights.where(
         F.col("origin_airport").isNotNull()
         & F.col("destination_airport").isNotNull()
         & F.col("air_time").isNotNull()
-    ).sample(withReplacement=False, fraction=fraction, seed=seed)
+        & (draw < int(fraction * (1 << 30)))
+    )
     return (
         sample.groupBy("origin_airport", "destination_airport")
         .agg(

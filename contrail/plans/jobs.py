@@ -280,6 +280,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.mart == "all":
         if not args.result_root:
             parser.error("--result-root is required for all")
+        if not args.airlines or not args.airports:
+            parser.error("--airlines and --airports are required for all")
         root = args.result_root.rstrip("/")
         report = refresh_all_marts(
             spark,

@@ -269,9 +269,7 @@ def route_distance_vs_coordinates(
     computed = haversine_miles(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
     return (
         joined.select("origin_airport", "destination_airport", "recorded", computed.alias("computed"))
-        .where(
-            F.try_divide(F.abs(F.col("recorded") - F.col("computed")), F.col("computed")) > limit
-        )
+        .where(F.abs(F.col("recorded") - F.col("computed")) > limit * F.col("computed"))
     )
 
 
@@ -473,7 +471,7 @@ WITH c AS (
   FROM r JOIN c o ON r.origin_airport = o.iata_code JOIN c d ON r.destination_airport = d.iata_code
 )
 SELECT origin_airport, destination_airport, recorded, computed
-FROM j WHERE abs(recorded - computed) / nullif(computed, 0) > 0.05
+FROM j WHERE abs(recorded - computed) > 0.05 * computed
 """
 
 QUARANTINE_FLIGHTS_SQL = f"""

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -15,13 +16,35 @@ class PathConflictError(ValueError):
     """A result path equals or overlaps another input or result path."""
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object for ``path`` and the file system Spark uses for it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    location, store = _file_system(spark, path)
+    return store.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    location, store = _file_system(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def _normalise(path: str) -> tuple[str, str, str]:
+    """Scheme, host and path as Spark would resolve them, local links followed."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        try:
+            location, store = _file_system(spark, path)
+            path = store.makeQualified(location).toString()
+        except Py4JJavaError:
+            pass  # a store that this machine can't open: compare the text
     parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    if scheme == "file":
-        raw = parsed.path if parsed.scheme else path
-        return scheme, "", posixpath.normpath(os.path.abspath(raw))
-    return scheme, parsed.netloc, posixpath.normpath("/" + parsed.path.lstrip("/"))
+    if parsed.scheme in ("", "file"):
+        return "file", "", os.path.realpath(parsed.path if parsed.scheme else path)
+    return parsed.scheme, parsed.netloc, posixpath.normpath("/" + parsed.path.lstrip("/"))
 
 
 def _overlap(a: str, b: str) -> bool:
@@ -83,9 +106,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder."""
-    return f"{shared_dir(spark)}/contrail/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/contrail/{label}-{uuid.uuid4().hex}"
+    _scratch.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process got from `scratch_path`."""
+    if path not in _scratch:
+        raise ValueError(f"{path} is not a scratch folder of this run")
+    location, store = _file_system(spark, path)
+    store.delete(location, True)
+    _scratch.discard(path)
+
+
+def stored(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` written to a scratch folder and read back, and the folder.
+
+    This cuts the lineage at a table every executor can read, and gives the
+    planner the table's real size.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def preview(df: DataFrame, order: list[Column], n: int = 20) -> DataFrame:

@@ -1,6 +1,6 @@
 """Typed readers for the flights, airlines and airports tables.
 
-Files are read with their own Parquet schema and then conformed to the
+Files are read with the merged schema of all of them and then conformed to the
 declared schema: names match without regard to case, extra columns are
 dropped, missing columns come back as typed NULLs, and values are cast to
 the declared type. A value that does not fit (a fraction or an out-of-range
@@ -16,12 +16,15 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.schemas import SCHEMAS
 
+#: Text that is a number: digits with at most a sign, a point and an exponent.
+_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 _NUMERIC = (
@@ -45,6 +48,11 @@ def _fail(column: str, what: str, value: Column) -> Column:
     )
 
 
+def _text_number(c: Column) -> Column:
+    """Text as a double; NULL unless all of it is a number (``12d`` isn't)."""
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
+
+
 def _to_int(c: Column, src: T.DataType, name: str) -> Column:
     if isinstance(src, (T.ByteType, T.ShortType, T.IntegerType)):
         return c.cast("int")
@@ -57,7 +65,7 @@ def _to_int(c: Column, src: T.DataType, name: str) -> Column:
             c.between(_INT_MIN, _INT_MAX), c.cast("int")
         ).otherwise(_fail(name, "outside the 32-bit range", c))
     if isinstance(src, T.StringType):
-        num = c.try_cast("double")
+        num = _text_number(c)
         return (
             F.when(c.isNull(), F.lit(None).cast("int"))
             .when(num.isNull() | F.isnan(num), _fail(name, "not a number", c))
@@ -83,7 +91,7 @@ def _to_double(c: Column, src: T.DataType, name: str) -> Column:
     if isinstance(src, _NUMERIC):
         return c.cast("double")
     if isinstance(src, T.StringType):
-        num = c.try_cast("double")
+        num = _text_number(c)
         return F.when(c.isNotNull() & num.isNull(), _fail(name, "not a number", c)).otherwise(num)
     raise SchemaError(f"column {name}: cannot read {src.simpleString()} as double")
 
@@ -125,8 +133,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet files at ``path`` and conform them to ``schema``."""
-    return conform(spark.read.parquet(path), schema)
+    """Read Parquet files at ``path`` and conform them to ``schema``.
+
+    The columns of all files count: one that some files lack is NULL in their
+    rows only. Where files store a column in different types, all of them are
+    read with the declared types, whole numbers as 64-bit ones, and narrowed.
+    """
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+    except PySparkException as exc:
+        if "CANNOT_MERGE" not in (exc.getCondition() or ""):
+            raise
+        wide = [
+            T.StructField(f.name, T.LongType() if f.dataType == T.IntegerType() else f.dataType)
+            for f in schema.fields
+        ]
+        stored = spark.read.schema(T.StructType(wide)).parquet(path)
+    return conform(stored, schema)
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:

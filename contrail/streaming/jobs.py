@@ -20,12 +20,10 @@ which case the started ``StreamingQuery`` is returned instead.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
 
 from contrail.functions.measures import (
     OUTCOME_COLUMNS,
@@ -38,8 +36,14 @@ from contrail.functions.measures import (
 from contrail.operators.joins import lookup
 from contrail.operators.ranking import top_k
 from contrail.plans.marts import airline_summary, flight_details, top_aircraft, top_aircraft_order
-from contrail.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from contrail.sources.sinks import check_result_paths, scratch_path, write_overwrite
+from contrail.schemas import FLIGHTS_SCHEMA
+from contrail.sources.sinks import (
+    check_result_paths,
+    is_folder,
+    path_exists,
+    scratch_path,
+    write_overwrite,
+)
 from contrail.sources.tables import DataFolder, read_airlines, read_airports
 
 
@@ -58,15 +62,12 @@ def _no_flights(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FLIGHTS_SCHEMA)
 
 
-def _written(spark: SparkSession, path: str, when_empty: Callable[[], DataFrame]) -> DataFrame:
-    """The result folder, or ``when_empty()`` if no batch has written it yet
+def _written(spark: SparkSession, path: str, when_empty: DataFrame) -> DataFrame:
+    """The result folder, or ``when_empty`` if no batch has written it yet
     (the stream has not delivered any file)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return when_empty()
+    if not path_exists(spark, path):
+        return when_empty
+    return spark.read.schema(when_empty.schema).parquet(path)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery | None:
@@ -111,7 +112,7 @@ def streaming_airline_summary(
     return _written(
         spark,
         result_path,
-        lambda: airline_summary(_no_flights(spark), read_airlines(spark, airlines_path)),
+        airline_summary(_no_flights(spark), read_airlines(spark, airlines_path)),
     )
 
 
@@ -141,7 +142,7 @@ def streaming_top_aircraft(
     )
     if query is not None:
         return query
-    result = _written(spark, result_path, lambda: top_aircraft(_no_flights(spark), k))
+    result = _written(spark, result_path, top_aircraft(_no_flights(spark), k))
     return result.orderBy(*top_aircraft_order())
 
 
@@ -179,13 +180,10 @@ def streaming_delay_alerts(
         session = batch.sparkSession
         current = batch.cache()
         try:
-            try:
-                logged = session.read.parquet(alerts_path).select("ORIGIN_AIRPORT")
+            fresh = current
+            if path_exists(session, alerts_path):
+                logged = session.read.schema("ORIGIN_AIRPORT string").parquet(alerts_path)
                 fresh = current.join(logged, "ORIGIN_AIRPORT", "left_anti")
-            except AnalysisException as exc:
-                if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise
-                fresh = current
             fresh.select(
                 "ORIGIN_AIRPORT",
                 F.col("max_delay").alias("first_max_delay"),
@@ -200,9 +198,7 @@ def streaming_delay_alerts(
     )
     if query is not None:
         return query
-    return _written(
-        spark, result_path, lambda: spark.createDataFrame([], over.schema)
-    )
+    return _written(spark, result_path, spark.createDataFrame([], over.schema))
 
 
 def streaming_daily_counts_dedup(
@@ -216,19 +212,32 @@ def streaming_daily_counts_dedup(
     """Daily flight counts in which exact copies of a row count once, however
     far apart they arrive, and no row is dropped for lateness.
 
-    The de-duplication state holds every distinct row seen (keyed by all 31
-    columns, partitioned across the state store); a RocksDB state store
-    keeps it on disk at scale.
+    The de-duplication state holds the date, the cancelled flag and a 128-bit
+    digest of every distinct row seen, partitioned across the state store; a
+    RocksDB state store keeps it on disk at scale. The digest covers column
+    names and values, so rows that differ only in which column is NULL differ.
     """
     check_result_paths([result_path, checkpoint], [source_dir])
+    values = [
+        # adding zero turns -0.0, which equals 0.0, into it
+        (F.col(f.name) + 0.0 if f.dataType == DoubleType() else F.col(f.name)).alias(f.name)
+        for f in FLIGHTS_SCHEMA.fields
+    ]
     daily = (
         flights_stream(spark, source_dir, pattern)
         .where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
-        .dropDuplicates(FLIGHT_COLUMNS)
+        .select(
+            "year",
+            "month",
+            "day",
+            is_one("cancelled").alias("is_cancelled"),
+            F.unhex(F.md5(F.to_json(F.struct(*values)))).alias("digest"),
+        )
+        .dropDuplicates()
         .groupBy("year", "month", "day")
         .agg(
             F.count(F.lit(1)).alias("flights"),
-            F.count_if(is_one("cancelled")).alias("cancelled"),
+            F.count_if("is_cancelled").alias("cancelled"),
         )
     )
 
@@ -240,7 +249,7 @@ def streaming_daily_counts_dedup(
     )
     if query is not None:
         return query
-    return _written(spark, result_path, lambda: spark.createDataFrame([], daily.schema))
+    return _written(spark, result_path, spark.createDataFrame([], daily.schema))
 
 
 def streaming_flight_details(
@@ -265,7 +274,7 @@ def streaming_flight_details(
     query = _start(writer, checkpoint, available_now)
     if query is not None:
         return query
-    return _written(spark, result_path, lambda: spark.createDataFrame([], details.schema))
+    return _written(spark, result_path, spark.createDataFrame([], details.schema))
 
 
 def incremental_mart_refresh(
@@ -280,93 +289,105 @@ def incremental_mart_refresh(
     last run.
 
     Each run is an ``availableNow`` stream: the file source's checkpoint
-    (under ``state_dir``) records which files were processed. Every batch
-    adds its per-code partial sums to the totals saved by the batch before
-    and saves them as a new version named by its batch id, then rewrites the
-    mart from them. A batch that is run again after a stop recomputes the
-    same version from the same predecessor, so nothing is counted twice.
+    (under ``state_dir``) records which files were processed. Every batch adds
+    its per-code partial sums to the totals of the batch before and saves them
+    in the other of two folders, so a batch that is run again after a stop
+    still finds its predecessor and counts nothing twice. After the stream,
+    the mart is built from the latest totals and the airlines as they are now,
+    whether or not flights were added.
     """
     check_result_paths([result_path, state_dir], [source_dir, airlines_path])
     checkpoint = posixpath.join(state_dir, "checkpoint")
-    totals_root = posixpath.join(state_dir, "totals")
+    totals = [posixpath.join(state_dir, f"totals{i}") for i in (0, 1)]
     partials = flights_stream(spark, source_dir, pattern)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         added = batch.groupBy("airline").agg(*outcome_partials())
         if batch_id > 0:
-            previous = session.read.parquet(posixpath.join(totals_root, f"batch={batch_id - 1}"))
+            previous = batch.sparkSession.read.parquet(totals[(batch_id - 1) % 2]).drop("batch")
             added = added.unionByName(previous)
         merged = added.groupBy("airline").agg(*outcome_merge())
-        version = posixpath.join(totals_root, f"batch={batch_id}")
-        write_overwrite(merged.coalesce(1), version)
-        totals = session.read.parquet(version)
-        airlines = read_airlines(session, airlines_path)
-        labelled = lookup(totals, airlines, "airline", "iata_code", {"airline": "AIRLINE_NAME"})
-        write_overwrite(labelled.select("AIRLINE_NAME", *outcome_finish()), result_path)
+        merged = merged.withColumn("batch", F.lit(batch_id).cast("long"))
+        write_overwrite(merged.coalesce(1), totals[batch_id % 2])
 
     _start(partials.writeStream.foreachBatch(merge), checkpoint, True)
-    return _written(
-        spark,
-        result_path,
-        lambda: airline_summary(_no_flights(spark), read_airlines(spark, airlines_path)),
-    )
+    airlines = read_airlines(spark, airlines_path)
+    saved = [spark.read.parquet(path) for path in totals if path_exists(spark, path)]
+    if not saved:
+        return airline_summary(_no_flights(spark), airlines)
+    latest = max(saved, key=lambda t: t.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
+    labelled = lookup(latest, airlines, "airline", "iata_code", {"airline": "AIRLINE_NAME"})
+    write_overwrite(labelled.select("AIRLINE_NAME", *outcome_finish()), result_path)
+    return spark.read.parquet(result_path)
+
+
+def _flights_source(folder: DataFolder) -> tuple[str, str]:
+    """Where a stream finds the folder's flights: the folder of part files, or
+    the one file by its exact name."""
+    if is_folder(folder.spark, folder.path("flights")):
+        return folder.path("flights"), "*.parquet"
+    return folder.root, "flights.parquet"
 
 
-# Runners over a data folder: the flights file(s) of the folder are the
-# stream's source; results, progress and state go to fresh folders under
+# Runners over a data folder: its flights table is the stream's source; results, progress and state go to fresh folders under
 # the shared folder.
 
 
 def run_streaming_airline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "streaming_airline_summary")
     return streaming_airline_summary(
-        spark, folder.root, folder.path("airlines"), f"{root}/result", f"{root}/checkpoint",
-        pattern="flights*.parquet",
+        spark, source, folder.path("airlines"), f"{root}/result", f"{root}/checkpoint",
+        pattern=pattern,
     )
 
 
 def run_streaming_top_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "streaming_top_aircraft")
     return streaming_top_aircraft(
-        spark, folder.root, f"{root}/result", f"{root}/checkpoint", pattern="flights*.parquet"
+        spark, source, f"{root}/result", f"{root}/checkpoint", pattern=pattern
     )
 
 
 def run_streaming_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "streaming_delay_alerts")
     return streaming_delay_alerts(
-        spark, folder.root, f"{root}/result", f"{root}/alerts", f"{root}/checkpoint",
-        pattern="flights*.parquet",
+        spark, source, f"{root}/result", f"{root}/alerts", f"{root}/checkpoint",
+        pattern=pattern,
     )
 
 
 def run_streaming_daily_counts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "streaming_daily_counts")
     return streaming_daily_counts_dedup(
-        spark, folder.root, f"{root}/result", f"{root}/checkpoint", pattern="flights*.parquet"
+        spark, source, f"{root}/result", f"{root}/checkpoint", pattern=pattern
     )
 
 
 def run_streaming_flight_details(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "streaming_flight_details")
     return streaming_flight_details(
-        spark, folder.root, folder.path("airlines"), folder.path("airports"),
-        f"{root}/result", f"{root}/checkpoint", pattern="flights*.parquet",
+        spark, source, folder.path("airlines"), folder.path("airports"),
+        f"{root}/result", f"{root}/checkpoint", pattern=pattern,
     )
 
 
 def run_incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
     root = scratch_path(spark, "incremental_airline_summary")
     return incremental_mart_refresh(
-        spark, folder.root, folder.path("airlines"), f"{root}/result", f"{root}/state",
-        pattern="flights*.parquet",
+        spark, source, folder.path("airlines"), f"{root}/result", f"{root}/state",
+        pattern=pattern,
     )
 
 
