@@ -24,7 +24,7 @@ MAX_FEATURES = 4_000
 MIN_SHARE, MIN_RATIO = 0.005, 20.0
 #: A text is toxic from this chance of any toxic grade on. It is under a half
 #: because examples with few known features sit close to the first cut.
-TOXIC_CHANCE = 0.2
+TOXIC_CHANCE = 0.15
 
 
 @dataclass
