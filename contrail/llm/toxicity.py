@@ -125,9 +125,12 @@ def train_severity(
     has = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
     share, other = has[0] / F.lit(max(1, toxic)), (has[1] + 0.5) / F.lit(max(1, clean) + 1.0)
     picked = (
-        examples.select("toxic", F.explode("features").alias("feature"))
+        # explode() would have the planner compute the features of all texts before
+        # the join, to skip those without any; explode_outer() doesn't.
+        examples.select("toxic", F.explode_outer("features").alias("feature"))
         .groupBy("feature")
         .agg(share.alias("share"), (share / other).alias("ratio"), has[0].alias("n"))
+        .where(F.col("feature").isNotNull())
         .where((F.col("share") >= MIN_SHARE) & (F.col("ratio") >= MIN_RATIO) & (F.col("n") > 1))
         .orderBy(F.desc("ratio"), "feature")
         .limit(MAX_FEATURES)
