@@ -161,7 +161,7 @@ def _matches(text: Column, benchmark: DataFrame, window: int, id_col: str, text_
         names = ("item_id", "item_start", "doc_start", "length")
         for batch in batches:
             rows = []
-            for texts in by_size(batch.to_pylist()):
+            for texts in by_size(batch):
                 for n, hit, found in search(texts, shared.value):
                     matches = [dict(zip(names, m)) for m in found]
                     rows.append({"n_words": n, "n_hit": hit, "matches": matches})

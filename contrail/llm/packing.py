@@ -270,9 +270,9 @@ def pack_examples(
         ready: list[list[Piece]] = []
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            texts, prompts = batch.column("text").to_pylist(), batch.column("prompt").to_pylist()
+            prompts = batch.column("prompt").to_pylist()
             at = 0
-            for part in by_size(texts, 4 * SLICE_BYTES):
+            for part in by_size(batch.column("text"), 4 * SLICE_BYTES):
                 heads = encode(prompts[at : at + len(part)])
                 for row, head, body in zip(ids[at:], heads, encode(part)):
                     whole = head + body + _END

@@ -78,7 +78,7 @@ def _segment_column(text: Column, size: int) -> Column:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             counts, found = [np.zeros(1, np.int64)], []
-            for texts in by_size(batch.to_pylist()):
+            for texts in by_size(batch):
                 part = segments(texts, size)
                 counts.append(np.bincount([f[0] for f in part], minlength=len(texts)))
                 found += part

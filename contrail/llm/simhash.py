@@ -33,7 +33,7 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     @arrow_udf("long")
     def of_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [_fingerprints(part, shingle_words) for part in by_size(batch.to_pylist())]
+            parts = [_fingerprints(part, shingle_words) for part in by_size(batch)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64())
 
     return of_texts(text.cast("binary"))

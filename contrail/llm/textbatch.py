@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 SPACE = 0x20
@@ -131,15 +133,12 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int =
     return acc
 
 
-def by_size(
-    texts: list[bytes | None], most: int = SLICE_BYTES
-) -> Iterator[list[bytes | None]]:
-    """Cut a list of texts into runs of about ``most`` bytes."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or b"") + 1
-        if size >= most:
-            yield texts[start : i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+def by_size(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[list[bytes | None]]:
+    """The texts of an Arrow array in runs of about ``most`` bytes, so that only
+    one run at a time is copied into Python objects."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(total // most)) + 1
+    edges = [0, *cuts.tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield texts.slice(start, end - start).to_pylist()

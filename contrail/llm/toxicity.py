@@ -53,7 +53,7 @@ def _features(texts: list[bytes | None]) -> list[np.ndarray]:
 
 def _feature_column(text: Column) -> Column:
     def of_texts(texts: pa.Array) -> pa.Array:
-        rows = [f for part in by_size(texts.to_pylist()) for f in _features(part)]
+        rows = [f for part in by_size(texts) for f in _features(part)]
         return pa.array(rows, pa.list_(pa.int64()))
 
     return arrow_udf(of_texts, "array<long>")(text.cast("binary"))
@@ -155,7 +155,7 @@ def _severity(text: Column, model: SeverityModel) -> Column:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             scores = []
-            for part in by_size(batch.to_pylist()):
+            for part in by_size(batch):
                 for found in _features(part):
                     own = np.isin(model.features, found, assume_unique=True)
                     scores.append(model.weights[own].sum())

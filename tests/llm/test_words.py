@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from contrail.llm.textbatch import BLANK_WORDS_LOWER, by_size, hash_spans, split_words
@@ -21,4 +22,4 @@ def test_words_and_hashes_equal_one_by_one():
             xxhash.xxh64_intdigest(words.joined[a:b].tobytes(), 42) for a, b in zip(words.start, end)
         ]
         assert hash_spans(words.joined, words.start, end, 42).tolist() == want
-    assert [t for part in by_size(texts, 500) for t in part] == texts
+    assert [t for part in by_size(pa.array(texts, pa.binary()), 500) for t in part] == texts
