@@ -29,6 +29,7 @@ from contrail.plans import (
     marts,
     models,
     network,
+    planning,
     quality,
     traffic,
 )
@@ -36,7 +37,7 @@ from contrail.sources import tables
 from contrail.sources.sinks import check_result_paths, write_overwrite
 from contrail.streaming import jobs as streaming
 
-_MODULES = [jobs, marts, tables, traffic, carriers, delays, estimates, quality, aircraft, network, models, streaming]
+_MODULES = [jobs, marts, tables, traffic, carriers, delays, estimates, quality, aircraft, planning, network, models, streaming]
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -80,7 +80,8 @@ def pagerank(
     (``src``, ``dst``, ``weight``), with dangling mass spread evenly.
 
     The rounds leave the dangling mass out and the ranks are scaled to add up
-    to 1 at the end, which gives the same ranks. CHAIN rounds run as one job.
+    to 1 at the end, which gives the same ranks. They start with a sum of 1, so
+    that few rounds go into raising the total. CHAIN rounds run as one job.
     ``tol`` bounds the relative error of each rank: if the last round changed
     no rank by more than a share c, the rounds still to come add at most
     c * largest rank / least possible rank. Returns (code, rank).
@@ -98,7 +99,7 @@ def pagerank(
     steps = _sized(_with_self_edges(nodes, probs, p=0.0))
     rounds = _Rounds(_partitions(n))
     base = (1.0 - damping) / n
-    state = nodes.select("code", F.lit(base).alias("rank"))
+    state = nodes.select("code", F.lit(1.0 / n).alias("rank"))
     while True:
         for _ in range(CHAIN):
             sent = steps.join(state.select(F.col("code").alias("src"), "rank"), "src")

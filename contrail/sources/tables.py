@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import posixpath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,8 +142,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     try:
         stored = spark.read.option("mergeSchema", True).parquet(path)
-    except PySparkException as exc:
-        if "CANNOT_MERGE" not in (exc.getCondition() or ""):
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" not in str(exc):
             raise
         wide = [
             T.StructField(f.name, T.LongType() if f.dataType == T.IntegerType() else f.dataType)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from contrail.plans import aircraft, carriers, delays, jobs, marts, quality, traffic
+from contrail.plans import aircraft, carriers, delays, jobs, marts, planning, quality, traffic
 from contrail.sources.tables import DataFolder
 from tests.conftest import duck, same_rows
 
@@ -175,6 +175,13 @@ CASES = {
         [F_],
         aircraft.AIRCRAFT_ROTATION_BREAKS_SQL,
     ),
+    "airport_peak_hour": (planning.airport_peak_hour, [F_], planning.AIRPORT_PEAK_HOUR_SQL),
+    "missed_connections": (planning.missed_connections, [F_], planning.MISSED_CONNECTIONS_SQL),
+    "maintenance_checks_due": (
+        planning.maintenance_checks_due,
+        [F_],
+        planning.MAINTENANCE_CHECKS_DUE_SQL,
+    ),
 }
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 from contrail import cli
 
 
@@ -31,3 +33,11 @@ def test_mart_job_command_line_writes_all_marts(spark, sf0001, tmp_dir, capsys):
         assert spark.read.parquet(f"{tmp_dir}/marts/{name}").count() >= 0
     jobs.main(["top_aircraft", "--flights", f"{sf0001}/flights.parquet", "--result", f"{tmp_dir}/one"])
     assert spark.read.parquet(f"{tmp_dir}/one").count() == 10
+
+
+def test_all_marts_need_every_table(sf0001, tmp_dir, capsys):
+    from contrail.plans import jobs
+
+    with pytest.raises(SystemExit):
+        jobs.main(["all", "--flights", f"{sf0001}/flights.parquet", "--result-root", tmp_dir])
+    assert "--airlines" in capsys.readouterr().err

@@ -5,6 +5,7 @@ import pytest
 
 from contrail.plans import estimates
 from contrail.sources.tables import DataFolder
+from tests.conftest import same_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -94,8 +95,9 @@ def test_sampled_air_time_close_to_exact_and_reproducible(spark, data_root):
     path = f"{data_root}/sf0.1"
     flights = DataFolder(spark, path).flights()
     got = estimates.sampled_route_air_time(flights).collect()
-    again = estimates.sampled_route_air_time(flights).collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+    for parts in (2, 7):  # the sample is the same however the rows are split
+        again = estimates.sampled_route_air_time(flights.repartition(parts)).collect()
+        same_rows(again, got)
     assert got
     exact = {
         (o, d): m

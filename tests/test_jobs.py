@@ -93,3 +93,15 @@ def test_upper_case_stored_names_give_the_same_mart(spark, sf0001, tmp_dir):
     raw.select([raw[c].alias(c.upper()) for c in raw.columns]).write.parquet(upper)
     got = jobs.refresh_mart(spark, "top_routes", {"flights": upper}, f"{tmp_dir}/out")
     same_rows(got.collect(), duck(sf0001, TOP_ROUTES_SQL))
+
+
+def test_results_that_reach_an_input_through_links_or_schemes_are_refused(spark, sf0001, tmp_dir):
+    source = f"{tmp_dir}/data/flights"
+    spark.read.parquet(f"{sf0001}/flights.parquet").write.parquet(source)
+    rows = spark.read.parquet(source).count()
+    os.symlink(source, f"{tmp_dir}/link")
+    os.symlink(f"{tmp_dir}/data", f"{tmp_dir}/parent")
+    for result in (f"{tmp_dir}/link", f"{tmp_dir}/parent/flights", f"file://{source}", f"file:{source}"):
+        with pytest.raises(PathConflictError):
+            jobs.refresh_mart(spark, "top_aircraft", {"flights": source}, result)
+    assert spark.read.parquet(source).count() == rows

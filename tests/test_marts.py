@@ -1,8 +1,10 @@
 import math
 
+from contrail.functions.stats import pearson
 from contrail.plans import marts
+from contrail.plans.quality import route_distance_vs_coordinates
 from tests.conftest import same_rows
-from tests.helpers import airlines_df, flights_df, golden
+from tests.helpers import airlines_df, airports_df, flights_df, golden
 
 
 def test_top_aircraft_golden(spark):
@@ -132,3 +134,22 @@ def test_top_k_plan_has_no_full_sort(spark, sf001):
     plan = marts.top_aircraft(DataFolder(spark, sf001).flights())._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<tail_number:string>" in plan
+
+
+def test_nan_delay_makes_the_correlation_nan(spark):
+    rows = [(1, 1.0), (2, 3.0), (3, float("nan"))]
+    flights = flights_df(
+        spark,
+        [{"origin_airport": "AAA", "day_of_week": d, "departure_delay": m} for d, m in rows],
+    )
+    got = flights.agg(pearson("departure_delay", "day_of_week")).first()[0]
+    assert math.isnan(got)
+
+
+def test_route_between_airports_at_one_point_disagrees(spark):
+    places = [("AAA", "a", "a", "a", "a", 10.0, 20.0), ("BBB", "b", "b", "b", "b", 10.0, 20.0)]
+    flights = flights_df(
+        spark, [{"origin_airport": "AAA", "destination_airport": "BBB", "distance": 300}]
+    )
+    got = route_distance_vs_coordinates(flights, airports_df(spark, places)).collect()
+    assert [tuple(r) for r in got] == [("AAA", "BBB", 300.0, 0.0)]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from contrail.plans import aircraft, carriers, marts, traffic
+from contrail.plans import aircraft, carriers, delays, marts, traffic
 from contrail.sources.tables import DataFolder
 
 
@@ -53,10 +53,23 @@ def test_marts_read_only_the_columns_they_use(tables):
 def test_no_python_and_partial_aggregation(tables, build):
     plan = _plan(build(*tables))
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "partial_" in plan or "Partial" in plan or "HashAggregate(keys=" in plan
+    below_the_shuffle = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Aggregate(" in below_the_shuffle
 
 
 def test_top_k_per_group_limits_before_shuffle(tables):
     flights, _, _ = tables
     plan = _plan(carriers.top_aircraft_per_airline(flights))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_delay_outliers_leave_the_flights_where_they_are(spark, data_root):
+    """Also when the planner would not broadcast a table as large as the flights."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200KB")
+    try:
+        flights = DataFolder(spark, f"{data_root}/sf0.1").flights()
+        plan = _plan(delays.departure_delay_outliers(flights))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -77,3 +77,32 @@ def test_load_keeps_every_stored_row(spark, sf001):
 
     want = duckdb.sql(f"SELECT count(*) FROM '{sf001}/flights.parquet'").fetchall()[0][0]
     assert read_flights(spark, f"{sf001}/flights.parquet").count() == want
+
+
+_OLD = ("year int, tail_number string", [(2025, "N1")])
+_LAYOUTS = {
+    "no tail": ("year int", [(2024,)], (2024, None)),
+    "wide": ("year bigint, tail_number string", [(2024, "N2")], (2024, "N2")),
+    "upper case": ("TAIL_NUMBER string, YEAR int", [("N3", 2024)], (2024, "N3")),
+    "upper case and wide": ("TAIL_NUMBER string, YEAR bigint", [("N4", 2024)], (2024, "N4")),
+}
+
+
+@pytest.mark.parametrize("other_first", [True, False])
+@pytest.mark.parametrize("layout", sorted(_LAYOUTS))
+def test_files_of_different_layouts_lose_no_value(spark, tmp_dir, layout, other_first):
+    schema, rows, want = _LAYOUTS[layout]
+    files = [_OLD, (schema, rows)]
+    for number, (columns, values) in enumerate(reversed(files) if other_first else files):
+        spark.createDataFrame(values, columns).coalesce(1).write.parquet(f"{tmp_dir}/t/part={number}")
+    got = read_flights(spark, f"{tmp_dir}/t")
+    assert got.columns == FLIGHT_COLUMNS
+    rows = got.select("year", "tail_number").orderBy("year").collect()
+    assert [tuple(r) for r in rows] == [want, (2025, "N1")]
+
+
+@pytest.mark.parametrize("text", ["12d", "1f", "0x10", ""])
+def test_text_that_only_looks_like_a_number_fails(spark, tmp_dir, text):
+    path = _write(spark, tmp_dir, "t", pd.DataFrame({"departure_delay": [text]}))
+    with pytest.raises(Exception, match="departure_delay"):
+        read_flights(spark, path).collect()

@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import marts, traffic
@@ -10,6 +11,7 @@ from contrail.plans.quality import dedupe_flights
 from contrail.sources.tables import DataFolder, read_flights
 from contrail.streaming import jobs as streaming
 from tests.conftest import same_rows
+from tests.helpers import flights_df
 
 
 def _land(df, folder, parts):
@@ -143,3 +145,71 @@ def test_streams_over_the_odd_tables_equal_batch_results(spark, data_root, tmp_d
     same_rows(summary.collect(), marts.airline_summary(landed, odd.airlines()).collect())
     want = traffic.daily_operations(dedupe_flights(landed)).select("year", "month", "day", "flights", "cancelled")
     same_rows(daily.collect(), want.collect())
+
+
+_RUNNERS = {
+    "airline_summary": (
+        streaming.run_streaming_airline_summary,
+        lambda f: marts.airline_summary(f.flights(), f.airlines()),
+    ),
+    "top_aircraft": (
+        streaming.run_streaming_top_aircraft, lambda f: marts.top_aircraft(f.flights())
+    ),
+    "delay_alerts": (
+        streaming.run_streaming_delay_alerts,
+        lambda f: f.flights()
+        .where("origin_airport IS NOT NULL AND departure_delay > 1000")
+        .groupBy("origin_airport")
+        .agg(F.max("departure_delay"), F.count(F.lit(1))),
+    ),
+    "daily_counts": (
+        streaming.run_streaming_daily_counts_dedup,
+        lambda f: traffic.daily_operations(dedupe_flights(f.flights())).select(
+            "year", "month", "day", "flights", "cancelled"
+        ),
+    ),
+    "flight_details": (
+        streaming.run_streaming_flight_details,
+        lambda f: marts.flight_details(f.flights(), f.airlines(), f.airports()),
+    ),
+    "incremental": (
+        streaming.run_incremental_mart_refresh,
+        lambda f: marts.airline_summary(f.flights(), f.airlines()),
+    ),
+}
+
+
+@pytest.mark.parametrize("rows", ["three part files", "no rows"])
+@pytest.mark.parametrize("name", sorted(_RUNNERS))
+def test_streams_over_a_folder_of_part_files(spark, sf0001, tmp_dir, name, rows):
+    ref = DataFolder(spark, sf0001)
+    flights = ref.flights() if rows != "no rows" else ref.flights().limit(0)
+    flights.repartition(3).write.parquet(f"{tmp_dir}/flights.parquet")
+    for table in ("airlines", "airports"):
+        os.symlink(ref.path(table), f"{tmp_dir}/{table}.parquet")
+    run, batch = _RUNNERS[name]
+    got = run(spark, tmp_dir).collect()
+    assert bool(got) == (rows != "no rows")
+    same_rows(got, batch(DataFolder(spark, tmp_dir)).collect())
+
+
+def test_incremental_refresh_follows_the_airlines_without_new_flights(spark, sf0001, tmp_dir):
+    flights, airlines = f"{tmp_dir}/in", DataFolder(spark, sf0001).airlines()
+    _land(DataFolder(spark, sf0001).flights(), flights, 2)
+    args = (f"{tmp_dir}/out", f"{tmp_dir}/state")
+    few = airlines.orderBy("iata_code").limit(3)
+    for number, known in enumerate((few, airlines)):
+        path = f"{tmp_dir}/airlines{number}"
+        known.write.parquet(path)
+        got = streaming.incremental_mart_refresh(spark, flights, path, *args)
+        same_rows(got.collect(), marts.airline_summary(read_flights(spark, flights), known).collect())
+
+
+def test_rows_that_differ_in_which_column_is_null_stay_apart(spark, tmp_dir):
+    day = {"year": 2025, "month": 1, "day": 1}
+    rows = [day | {"taxi_in": 5.0}, day | {"taxi_out": 5.0}, day | {"taxi_in": 5.0}]
+    _land(flights_df(spark, rows), f"{tmp_dir}/in", 1)
+    got = streaming.streaming_daily_counts_dedup(
+        spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    )
+    assert [r["flights"] for r in got.collect()] == [2]
