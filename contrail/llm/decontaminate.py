@@ -14,16 +14,14 @@ from pyspark.sql.functions import arrow_udf
 
 from contrail.llm.rows import packed, unpacked
 from contrail.llm.textbatch import by_size, byte_table
+from contrail.sources.sinks import ensure_checkpoint_dir
 
 #: ASCII other than letters and digits separates words.
 WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True).tobytes()
-#: Benchmark text that one pass over the documents searches for.
+#: Benchmark text that one pass over the documents searches for, at most.
 BLOCK_BYTES = 32 << 20
 
-_FOUND = (
-    "struct<n_words: long, n_hit: long, matches: array<struct<"
-    "item_id: string, item_start: long, doc_start: long, length: long>>>"
-)
+_MATCHES = "array<struct<item_id: string, item_start: long, doc_start: long, length: long>>"
 
 
 @dataclass
@@ -64,8 +62,8 @@ def _suffixes(shard: np.ndarray, depth: int, shortest: int) -> tuple[np.ndarray,
     return starts[order], [keys[i] for i in order]
 
 
-def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, int, list[tuple]]]:
-    """For each text: its words, the words inside benchmark windows, and the longest matches.
+def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, list[tuple]]]:
+    """For each text: its number of words and the longest matches.
 
     The texts form a shard of training words with its own suffix array. Every
     benchmark suffix is looked up by binary search; the run of training
@@ -85,7 +83,6 @@ def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, int,
     shortest = min((len(i) for i in queries.items), default=1)
     places, keys = _suffixes(shard, queries.window, min(shortest, queries.window))
     found: list[list[tuple]] = [[] for _ in texts]
-    hit = np.zeros(len(shard) + 1, np.int64)
     for item_id, item in zip(queries.ids, queries.items):
         size = min(queries.window, len(item))
         data = item.astype(">u4").tobytes()
@@ -98,13 +95,9 @@ def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, int,
                 rest = min(len(item) - start, len(shard) - place)
                 differ = np.flatnonzero(shard[place : place + rest] != item[start : start + rest])
                 length = int(differ[0]) if len(differ) else rest
-                hit[place] += 1
-                hit[place + length] -= 1
                 doc = int(np.searchsorted(first, place, "right")) - 1
                 found[doc].append((item_id, start, place - int(first[doc]), length))
-    covered = np.cumsum(np.cumsum(hit[:-1]) > 0)
-    total = np.concatenate([[0], covered])[first]
-    return [(n, int(b - a), f) for n, a, b, f in zip(counts, total, total[1:], found)]
+    return list(zip(counts, found))
 
 
 def _range(keys: list[bytes], window: bytes) -> tuple[int, int]:
@@ -127,7 +120,6 @@ def _range(keys: list[bytes], window: bytes) -> tuple[int, int]:
 _ARROW_FOUND = pa.struct(
     [
         ("n_words", pa.int64()),
-        ("n_hit", pa.int64()),
         (
             "matches",
             pa.list_(
@@ -145,31 +137,55 @@ _ARROW_FOUND = pa.struct(
 )
 
 
-def _matches(text: Column, benchmark: DataFrame, window: int, id_col: str, text_col: str) -> Column:
+def _blocks(benchmark: DataFrame, window: int, id_col: str, text_col: str) -> Iterator[Queries]:
+    """The benchmark, dealt by hash into blocks that are safe to broadcast."""
     items = benchmark.select(
         F.col(f"`{id_col}`").cast("string").alias("id"),
         F.col(f"`{text_col}`").cast("binary").alias("text"),
     ).where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BLOCK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search {BLOCK_BYTES} at a time")
-    queries = benchmark_queries([(r["id"], bytes(r["text"])) for r in items.collect()], window)
-    shared = benchmark.sparkSession.sparkContext.broadcast(queries)
+    blocks = 1 + 2 * size // BLOCK_BYTES
+    if blocks > 1:
+        ensure_checkpoint_dir(benchmark.sparkSession)
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark_queries([(r["id"], bytes(r["text"])) for r in part], window)
+
 
-    @arrow_udf(_FOUND)
+def _found(spark: SparkSession, text: Column, queries: Queries) -> Column:
+    """The words and matches of each text, for one block of the benchmark."""
+    shared = spark.sparkContext.broadcast(queries)
+
+    @arrow_udf(f"struct<n_words: long, matches: {_MATCHES}>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = ("item_id", "item_start", "doc_start", "length")
         for batch in batches:
             rows = []
             for texts in by_size(batch):
-                for n, hit, found in search(texts, shared.value):
-                    matches = [dict(zip(names, m)) for m in found]
-                    rows.append({"n_words": n, "n_hit": hit, "matches": matches})
+                for n, found in search(texts, shared.value):
+                    rows.append({"n_words": n, "matches": [dict(zip(names, m)) for m in found]})
             yield pa.array(rows, _ARROW_FOUND)
 
     return find(text.cast("binary"))
 
 
+def _covered(matches: Column) -> Column:
+    """Words of a document inside at least one match."""
+    spans = F.transform(
+        matches, lambda m: F.struct(m.doc_start.alias("start"), (m.doc_start + m.length).alias("end"))
+    )
+    nothing = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(
+        F.array_sort(spans),
+        nothing,
+        lambda done, span: F.struct(
+            (done.total + F.greatest(F.lit(0), span.end - F.greatest(done.end, span.start))).alias("total"),
+            F.greatest(done.end, span.end).alias("end"),
+        ),
+        lambda done: done.total,
+    )
+
+
 def find_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -183,17 +199,28 @@ def find_benchmark_text(
     An item of fewer words matches as a whole. Words are runs of ASCII letters,
     digits and non-ASCII characters, with A-Z in lower case. Nothing is
     shuffled: each task builds suffix arrays of its own documents and searches
-    them for the benchmark, which is broadcast. A benchmark of more than
-    BLOCK_BYTES is refused; search it in parts.
+    them for the benchmark, which is broadcast. A benchmark of more than half
+    of BLOCK_BYTES is searched for in several passes, with a checkpoint of the
+    documents between them.
 
     Returns ``docs`` with ``n_words``, ``n_hit`` (words inside matches) and
     ``matches`` (``item_id`` as text, word offsets in item and document,
     length in words). Null texts have no words; null items match nothing.
     """
-    matches = _matches(F.col(f"`{text_col}`"), benchmark, window, item_id_col, item_text_col)
-    names = ("n_words", "n_hit", "matches")
+    rows = packed(docs, matches=F.array().cast(_MATCHES))
+    for block, queries in enumerate(_blocks(benchmark, window, item_id_col, item_text_col)):
+        if block:
+            rows = rows.checkpoint()
+        found = _found(docs.sparkSession, F.col("row").getField(text_col), queries)
+        rows = rows.select("row", "matches", found.alias("found")).select(
+            "row", F.concat("matches", "found.matches").alias("matches"), "found.n_words"
+        )
     return unpacked(
-        packed(docs, found=matches), docs.columns, **{n: F.col("found").getField(n) for n in names}
+        rows,
+        docs.columns,
+        n_words=F.col("n_words"),
+        n_hit=_covered(F.col("matches")),
+        matches=F.col("matches"),
     )
 
 
@@ -206,8 +233,13 @@ def drop_contaminated(
     item_text_col: str = "text",
 ) -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, matched as above."""
-    matches = _matches(F.col(f"`{text_col}`"), benchmark, window, item_id_col, item_text_col)
-    return unpacked(packed(docs, found=matches).where(F.col("found.n_hit") == 0), docs.columns)
+    clean = docs
+    for block, queries in enumerate(_blocks(benchmark, window, item_id_col, item_text_col)):
+        if block:
+            clean = clean.checkpoint()
+        found = _found(docs.sparkSession, F.col(f"`{text_col}`"), queries)
+        clean = unpacked(packed(clean, found=found).where(F.size("found.matches") == 0), docs.columns)
+    return clean
 
 
 def run_find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:

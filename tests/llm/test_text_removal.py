@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+from contrail.llm import decontaminate
 from contrail.llm.decontaminate import drop_contaminated, find_benchmark_text
 from contrail.llm.lines import drop_common_lines
 from contrail.llm.repeats import drop_repeated_spans
@@ -75,3 +76,20 @@ def test_benchmark_text(spark):
     assert clean.columns == frame(spark).columns
     assert clean.count() == sum(n for k, n in want.items() if not k[2])
     assert drop_contaminated(frame(spark), benchmark.limit(0)).count() == len(texts)
+
+
+def test_benchmark_in_several_passes(spark, monkeypatch):
+    texts = [r[1] for r in documents()]
+    items = [(str(i), t) for i, t in enumerate(texts[:12])] + [("short", "same id"), ("null", None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+
+    def run():
+        rows = find_benchmark_text(frame(spark), benchmark).collect()
+        clean = drop_contaminated(frame(spark), benchmark).collect()
+        found = Counter((r.text, r.n_words, r.n_hit, tuple(sorted(r.matches))) for r in rows)
+        return found, Counter(r.text for r in clean)
+
+    once = run()
+    size = sum(len((t or "").encode()) for _, t in items)
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+    assert run() == once
