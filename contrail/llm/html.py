@@ -178,7 +178,8 @@ def main_text(html: str | None) -> str:
     Paragraphs give points for their length and commas to their ancestors,
     half as many at each step up, less for text inside links. The container
     with the most points is the article, widened to an enclosing ``article``
-    or ``main`` element; siblings with a fifth of its points belong to it.
+    or ``main`` element; siblings with a fifth of its points belong to it, and
+    so does a title beside a container that isn't such an element.
     """
     root = _tree(html or "")
     _score(root)
@@ -198,7 +199,8 @@ def main_text(html: str | None) -> str:
     out: list[str] = []
     siblings = [p for p in best.parent.parts if isinstance(p, Node)] if best.parent else [best]
     for node in siblings:
-        if node is best or not node.other and node.score >= max(best.score / 5, 1):
+        title = node.tag == "h1" and best.tag not in ARTICLE
+        if node is best or not node.other and (title or node.score >= max(best.score / 5, 1)):
             _blocks(node, out)
     return "\n".join(out)
 

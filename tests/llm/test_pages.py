@@ -63,3 +63,11 @@ def test_archives_return_every_page(spark):
     empty = os.path.join(tempfile.mkdtemp(prefix="contrail-warc-"), "archive")
     write_archives(pages.limit(0), empty)
     assert read_captures(pages, empty).count() == 0
+
+
+def test_title_beside_the_text():
+    text = "A paragraph of the story, with commas, and enough words to count as text."
+    body = f'<h1>Title</h1><div class="body"><p>{text}</p><p>{text}</p></div>'
+    comments = f'<div class="comments"><p>{text}</p></div>'
+    assert main_text(f"<body><div>{body}{comments}</div></body>") == f"Title\n{text}\n{text}"
+    assert main_text(f"<h1>Site</h1><main><p>{text}</p></main>") == text
