@@ -17,7 +17,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 #: Elements whose content is no text of the page.
@@ -27,17 +27,23 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "label"}
 #: Words in class, id or role that mark something other than the article.
 OTHER = set(
-    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
-    "notices pagination popup promo promotion recommended related respond search share sharing sidebar "
+    "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs consent "
+    "cookie cookies footer login masthead menu modal nav navbar navigation newsletter notice "
+    "notices pagination popup promo promotion recommended related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that mark what readers wrote, which can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "respond"}
+#: A name with one of these tells what stands in or beside an element, as in "with-sidebar".
+STATES = {"with", "without", "no", "has", "open", "closed"}
 BLOCKS = set(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
 ARTICLE = {"article", "main"}
+#: Why an element isn't the article, by rising certainty. Only the first two can be mistaken.
+NAMED, REPLY, APART, HIDDEN = 1, 2, 3, 4
 #: An opening tag ends an open element of these kinds.
 CLOSES = {
     "li": {"li", "p"},
@@ -54,25 +60,32 @@ _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "body"}
 class Node:
     tag: str
     parent: Node | None = None
-    other: bool = False
+    other: int = 0  # NAMED to HIDDEN if the element isn't the article
     parts: list = field(default_factory=list)  # texts, None at a block's edge, and nodes
     score: float = 0.0
     chars: int = 0
     linked: int = 0
+    inside: int = 0  # the most certain mark of the element and those around it
+    weight: float = 0.0  # points of all paragraphs inside
 
 
-def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
+def _mark(tag: str, attributes: str, inside_article: bool) -> int:
+    """The reason why an element isn't the article, or 0."""
+    found = 0
     if tag in ASIDE or tag == "header" and not inside_article:
-        return True
+        found = NAMED if tag in ("form", "head") else APART
     if not attributes or tag in ARTICLE or tag in ("html", "body"):
-        return False
+        return found
     for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or name.lower() == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name.lower() in ("class", "id", "role"):
-            if OTHER & {w.lower() for w in _NAME_PART.findall(value)}:
-                return True
-    return False
+        name = name.lower()
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+            return HIDDEN
+        if name in ("class", "id", "role"):
+            for part in value.split():
+                words = {w.lower() for w in _NAME_PART.findall(part)}
+                if not words & STATES:
+                    found = max(found, REPLY if words & REPLIES else NAMED if words & OTHER else 0)
+    return found
 
 
 def _tree(html: str) -> Node:
@@ -116,7 +129,7 @@ def _tree(html: str) -> Node:
                     above = above.parent
                 if above.tag in ends:
                     node = above.parent
-                child = Node(tag, node, _is_other(tag, attributes, articles > 0))
+                child = Node(tag, node, _mark(tag, attributes, articles > 0))
                 node.parts.append(child)
                 node = child
                 articles += tag in ARTICLE
@@ -126,6 +139,47 @@ def _tree(html: str) -> Node:
     return root
 
 
+def _points(node: Node) -> float:
+    """Points of a node's own text, without that of the blocks in it."""
+    own = "".join(p for p in node.parts if isinstance(p, str))
+    if not own.strip():
+        return 0.0
+    return (1 + own.count(",") + min(len(own) / 100, 3)) * (1 - node.linked / max(1, node.chars))
+
+
+def _unmark_wrappers(root: Node) -> None:
+    """Clear the marks of elements that stand around the article.
+
+    A name such as "sidebar-layout" can belong to a wrapper of the whole page.
+    If every ``article`` or ``main`` is inside marked elements, the longest one
+    is freed, unless it is a teaser beside five times as much other text. On
+    other pages without a free one, elements with most of the text are.
+    """
+    order, free = [root], 0.0
+    for node in order:
+        node.weight = _points(node)
+        free += 0 if node.inside else node.weight
+        for part in node.parts:
+            if isinstance(part, Node) and part.other != HIDDEN:
+                part.inside = max(node.inside, part.other)
+                order.append(part)
+    for node in reversed(order):
+        if node.parent and node.other <= NAMED:
+            node.parent.weight += node.weight
+    articles = [n for n in order if n.tag == "main" or n.tag == "article" and n.inside <= NAMED]
+    if any(not n.inside for n in articles):
+        return
+    above = max(articles, key=lambda n: n.weight, default=None)
+    if above and 5 * above.weight >= free:
+        while above:
+            above.other, above = 0, above.parent
+        return
+    likely = NAMED if root.weight else REPLY
+    for node in order:
+        if node.other == likely and 2 * node.weight > root.weight:
+            node.other = 0
+
+
 def _score(node: Node) -> None:
     """Give every ancestor its share of the points of the paragraphs below it."""
     stack, order = [node], []
@@ -133,10 +187,7 @@ def _score(node: Node) -> None:
         order.append(found := stack.pop())
         stack.extend(p for p in found.parts if isinstance(p, Node) and not p.other)
     for found in reversed(order):
-        own = "".join(p for p in found.parts if isinstance(p, str))
-        if own.strip():
-            points = 1 + own.count(",") + min(len(own) / 100, 3)
-            points *= 1 - found.linked / max(1, found.chars)
+        if points := _points(found):
             above, share = found if found.tag in ("div", "td") else found.parent or found, 1.0
             while above and share > 0.1:
                 above.score += points * share
@@ -182,6 +233,7 @@ def main_text(html: str | None) -> str:
     so does a title beside a container that isn't such an element.
     """
     root = _tree(html or "")
+    _unmark_wrappers(root)
     _score(root)
     best, stack = root, [root]
     while stack:

@@ -71,3 +71,19 @@ def test_title_beside_the_text():
     comments = f'<div class="comments"><p>{text}</p></div>'
     assert main_text(f"<body><div>{body}{comments}</div></body>") == f"Title\n{text}\n{text}"
     assert main_text(f"<h1>Site</h1><main><p>{text}</p></main>") == text
+
+
+def test_names_of_wrappers_do_not_cost_the_article():
+    text = "A paragraph of the story, with commas, and enough words to count as text."
+    aside = f'<div class="sidebar"><p>{text} Not this.</p></div>'
+    for name in ("layout with-sidebar", "comments-open", "no-sidebar", "sidebar-layout", "page banner"):
+        for tag in ("article", "main", "div"):
+            story = f"<{tag}><p>{text}</p><p>{text}</p></{tag}>"
+            assert main_text(f'<div class="{name}">{story}{aside}</div>') == f"{text}\n{text}"
+    assert main_text(f'<div aria-hidden="false" data-id="share"><p>{text}</p></div>') == text
+    assert main_text(f"<form><div><p>{text}</p></div></form>") == text
+    assert main_text(f"<head><title>T</title><body><p>{text}</p>") == text
+    assert main_text(f"<div hidden><p>{text}</p></div>") == ""
+    replies = f'<div id="comments"><article><p>{text * 9}</p></article></div>'
+    assert main_text(f"<div><p>{text}</p></div>{replies}") == text
+    assert main_text(f"<article><p>{text}</p></article>{replies}") == text
