@@ -42,6 +42,10 @@ BLOCKS = set(
     "thead tr ul".split()
 )
 ARTICLE = {"article", "main"}
+#: Elements for any purpose. All other blocks hold text, such as paragraphs, headings and sections.
+GROUPS = {"div", "center", "fieldset", "article", "main", "header"}
+#: Characters outside links from which bare words in such an element are a passage of text.
+PASSAGE = 80
 #: Why an element isn't the article, by rising certainty. Only the first two can be mistaken.
 NAMED, REPLY, APART, HIDDEN = 1, 2, 3, 4
 #: An opening tag ends an open element of these kinds.
@@ -65,6 +69,8 @@ class Node:
     score: float = 0.0
     chars: int = 0
     linked: int = 0
+    own_linked: int = 0  # without the blocks inside
+    has_blocks: bool = False  # text in a paragraph, heading or the like
     inside: int = 0  # the most certain mark of the element and those around it
     weight: float = 0.0  # points of all paragraphs inside
 
@@ -192,12 +198,40 @@ def _score(node: Node) -> None:
             while above and share > 0.1:
                 above.score += points * share
                 above, share = above.parent, share / 2
+    for found in order:
+        found.own_linked = found.linked
     for found in reversed(order):
+        found.has_blocks |= found.tag not in GROUPS and found.chars > found.linked
         if found.parent:
+            found.parent.has_blocks |= found.has_blocks
             found.parent.chars += found.chars
             found.parent.linked += found.linked
 
 
+def _belongs(node: Node, best: Node) -> bool:
+    """Whether a node beside the article's container is text of the article."""
+    free = node.chars - node.linked
+    if node.other or 2 * free <= node.chars:
+        return False
+    return node.has_blocks or free >= PASSAGE or node.score >= max(best.score / 5, 1)
+
+
+def _widened(best: Node) -> Node:
+    """The outermost element around ``best``, with all that isn't the article marked."""
+    node = best
+    while above := node.parent:
+        own = "".join(p for p in above.parts if isinstance(p, str))
+        loose = above.own_linked * 2 < len(own.strip())
+        for part in above.parts:
+            if isinstance(part, Node) and part is not node and not _belongs(part, best):
+                title = part.tag == "h1" and node is best and not part.other
+                part.other = part.other or (0 if title else NAMED)
+        if not loose:
+            above.parts = [None if isinstance(p, str) else p for p in above.parts]
+        node = above
+    return node
+
+
 def _blocks(node: Node, out: list[str]) -> None:
     """The text of a node, one entry for each block, without what isn't the article."""
     stack, run = [iter(node.parts)], []
@@ -229,8 +263,11 @@ def main_text(html: str | None) -> str:
     Paragraphs give points for their length and commas to their ancestors,
     half as many at each step up, less for text inside links. The container
     with the most points is the article, widened to an enclosing ``article``
-    or ``main`` element; siblings with a fifth of its points belong to it, and
-    so does a title beside a container that isn't such an element.
+    or ``main`` element; siblings with a fifth of its points belong to it.
+    Without such an element, everything around the container that reads as
+    text belongs to it too: paragraphs, headings, lists, sections, elements
+    that hold these, and passages of bare words, unless they are mostly links
+    or named as something else.
     """
     root = _tree(html or "")
     _unmark_wrappers(root)
@@ -249,10 +286,12 @@ def main_text(html: str | None) -> str:
             best = above
         above = above.parent
     out: list[str] = []
-    siblings = [p for p in best.parent.parts if isinstance(p, Node)] if best.parent else [best]
+    if best.tag not in ARTICLE:
+        _blocks(_widened(best), out)
+        return "\n".join(out)
+    siblings = [p for p in best.parent.parts if isinstance(p, Node)]
     for node in siblings:
-        title = node.tag == "h1" and best.tag not in ARTICLE
-        if node is best or not node.other and (title or node.score >= max(best.score / 5, 1)):
+        if node is best or not node.other and node.score >= max(best.score / 5, 1):
             _blocks(node, out)
     return "\n".join(out)
 

@@ -87,3 +87,17 @@ def test_names_of_wrappers_do_not_cost_the_article():
     replies = f'<div id="comments"><article><p>{text * 9}</p></article></div>'
     assert main_text(f"<div><p>{text}</p></div>{replies}") == text
     assert main_text(f"<article><p>{text}</p></article>{replies}") == text
+
+
+def test_text_around_the_container():
+    text = "A paragraph of the story, with commas, and enough words to count as text."
+    body = f'<div class="body">{f"<p>{text}</p>" * 10}</div>'
+    links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul><p><a href=z>More</a></p><div>Box</div>"
+    want = "\n".join(["Lead.", "Part", *[text] * 10, "End."])
+    for inner in (body, f"<div>{body}</div>"):
+        page = f"<div id=content><p>Lead.</p><h2>Part</h2>{inner}<p>End.</p>{links}</div>"
+        assert main_text(f"<nav>Menu</nav>{page}<footer>Address</footer>") == want
+    for tag in ("section", "div"):
+        closing = f"<{tag}><h2>Last</h2><p>Short.</p></{tag}>"
+        assert main_text(f"<div><{tag}>{body}</{tag}>{closing}</div>").endswith(f"{text}\nLast\nShort.")
+    assert main_text(f"<div>Lead.{body}End.</div>") == "\n".join(["Lead.", *[text] * 10, "End."])
