@@ -16,7 +16,8 @@ from contrail.llm.textbatch import BLANK_WORDS, by_size, hash_spans, split_words
 #: Words in an anchor, the part of a window that decides which task compares it.
 ANCHOR_WORDS = 12
 _BASE = 0x9E3779B97F4A7C15
-_SEGMENT = "anchor: long, start: int, windows: array<int>"
+_SEGMENT = "anchor: long, start: int, length: int, again: boolean"
+_WINDOW = "anchor: long, place: int, window: long"
 _KEPT = "struct<text: binary, n_words: long, n_removed: long>"
 
 
@@ -50,53 +51,87 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def segments(texts: list[bytes | None], size: int) -> list[tuple[int, int, int, np.ndarray]]:
+def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + length[i] - 1`` of every i in turn."""
+    before = np.cumsum(length) - length
+    return np.arange(length.sum()) + np.repeat(first - before, length)
+
+
+def _lists(counts: list[np.ndarray], columns: dict[str, list[np.ndarray]]) -> pa.Array:
+    """A list of structs for every text, from the columns of all of them."""
+    edges = np.cumsum(np.concatenate([np.zeros(1, np.int64), *counts])).astype(np.int32)
+    rows = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(edges, rows)
+
+
+def segments(texts: list[bytes | None], size: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of ``size`` words of each text where their anchor changes.
 
     A window's anchor is the least hash among its runs of ANCHOR_WORDS words, so
-    equal windows have equal anchors wherever they stand. Returns the text's
-    number, the anchor, the first window's place and the windows' hashes.
+    equal windows have equal anchors wherever they stand. Returns the number of
+    segments of each text, and of every segment the anchor, the first window's
+    place, the number of windows, and whether one of them was seen again among
+    these texts.
     """
     words = split_words(texts, BLANK_WORDS)
-    if len(words.start) < size:
-        return []
+    counts = np.maximum(np.diff(words.first) - size + 1, 0)
+    if not counts.any():
+        none = np.zeros(0, np.int32)
+        return np.zeros(len(texts), np.int64), none.astype(np.int64), none, none, none.astype(bool)
     hashes = hash_spans(words.joined, words.start, words.end)
-    windows = _sequences(hashes, size).astype(np.uint32).view(np.int32)
+    at = _ranges(words.first[:-1], counts)
+    text = np.repeat(np.arange(len(texts)), counts)
     short = min(ANCHOR_WORDS, size)
-    anchors = _least(_sequences(hashes, short), size - short + 1).view(np.int64)
-    out = []
-    for i, (a, b) in enumerate(zip(words.first, words.first[1:] - size + 1)):
-        if b > a:
-            own = anchors[a:b]
-            edges = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), b - a]
-            for s, e in zip(edges, edges[1:]):
-                out.append((i, int(own[s]), s, windows[a + s : a + e]))
-    return out
+    anchors = _least(_sequences(hashes, short), size - short + 1).view(np.int64)[at]
+    windows = _sequences(hashes, size)[at]
+    ordered = np.sort(windows)
+    twice = np.isin(windows, ordered[1:][ordered[1:] == ordered[:-1]])
+    first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])
+    return (
+        np.bincount(text[first], minlength=len(texts)),
+        anchors[first],
+        (at[first] - words.first[text[first]]).astype(np.int32),
+        np.diff(np.r_[first, len(at)]).astype(np.int32),
+        np.logical_or.reduceat(twice, first),
+    )
 
 
 def _segment_column(text: Column, size: int) -> Column:
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            counts, found = [np.zeros(1, np.int64)], []
-            for texts in by_size(batch):
-                part = segments(texts, size)
-                counts.append(np.bincount([f[0] for f in part], minlength=len(texts)))
-                found += part
-            sizes = np.array([0, *(len(f[3]) for f in found)])
-            windows = np.concatenate([np.zeros(0, np.int32), *(f[3] for f in found)])
-            rows = pa.StructArray.from_arrays(
-                [
-                    pa.array([f[1] for f in found], pa.int64()),
-                    pa.array([f[2] for f in found], pa.int32()),
-                    pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), windows),
-                ],
-                ["anchor", "start", "windows"],
-            )
-            yield pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), rows)
+            found = [segments(texts, size) for texts in by_size(batch)] or [segments([], size)]
+            counts, *columns = zip(*found)
+            yield _lists(counts, dict(zip(("anchor", "start", "length", "again"), columns)))
 
     return arrow_udf(of_texts, f"array<struct<{_SEGMENT}>>")(text)
 
 
+def _window_column(text: Column, found: Column, size: int) -> Column:
+    """The windows of the given segments of each text, as 64-bit hashes."""
+
+    def of_texts(texts: pa.Array, found: pa.Array) -> pa.Array:
+        kinds = {"anchor": np.int64, "place": np.int32, "window": np.int64}
+        counts, columns, row = [], {name: [np.zeros(0, kind)] for name, kind in kinds.items()}, 0
+        for part in by_size(texts):
+            own = found.slice(row, len(part))
+            row += len(part)
+            anchor, start, length = (
+                own.flatten().field(name).to_numpy() for name in ("anchor", "start", "length")
+            )
+            text = np.repeat(np.arange(len(part)), own.value_lengths().to_numpy())
+            words = split_words(part, BLANK_WORDS)
+            windows = _sequences(hash_spans(words.joined, words.start, words.end), size)
+            place = _ranges(start, length)
+            text_of = np.repeat(text, length)
+            counts.append(np.bincount(text_of, minlength=len(part)))
+            columns["anchor"].append(np.repeat(anchor, length))
+            columns["place"].append(place.astype(np.int32))
+            columns["window"].append(windows[words.first[text_of] + place].view(np.int64))
+        return _lists(counts, columns)
+
+    return arrow_udf(of_texts, f"array<struct<{_WINDOW}>>")(text, found)
+
+
 def _without_windows(texts: pa.Array, copies: pa.Array, starts: pa.Array, size: int) -> pa.Array:
     out = []
     for text, n, found in zip(texts.to_pylist(), copies.to_pylist(), starts.to_pylist()):
@@ -125,9 +160,9 @@ def drop_repeated_spans(
     Elsewhere is any other place of the corpus, the same text included; all
     places lose the words. Windows are judged on the texts as given. Equal
     texts are collapsed first: they repeat each other in full, and only one of
-    them is compared with the rest. The windows of a text travel in segments
-    that share an anchor, as 32-bit hashes, and are compared within their
-    anchor only.
+    them is compared with the rest. The windows of a text are cut into segments
+    that share an anchor. Only segments whose anchor is found again are looked
+    at closer: their windows are compared by a 64-bit hash beside the anchor's.
 
     Returns ``docs`` with ``text_col`` as the remaining words joined by spaces,
     ``n_words`` (before) and ``n_removed``. Words are separated by ASCII
@@ -141,32 +176,35 @@ def drop_repeated_spans(
         F.count("*").alias(copies), F.min(f"`{id_col}`").alias("least_id")
     )
     rows = keyed.join(groups.withColumnRenamed("least_id", least := unused(docs, "least_id")), same)
-    segment = _segment_column(text.cast("binary"), min_words)
-    cut = rows.where(F.col(f"`{id_col}`").eqNullSafe(F.col(least))).select(
-        F.col(key).alias("key"), F.col(size).alias("size"), F.explode(segment).alias("s")
-    )
-    by_anchor = Window.partitionBy("anchor")
+    body = text.cast("binary")
+    # No equality: as a further join key it would shuffle the texts once more.
+    once = rows.where(F.coalesce(F.col(f"`{id_col}`") <= F.col(least), F.col(least).isNull()))
+    cut = once.select(
+        F.col(key).alias("key"), F.col(size).alias("size"), F.explode(_segment_column(body, min_words)).alias("s")
+    ).select("key", "size", "s.*")
     shared = (
-        cut.select("key", "size", "s.*")
-        .withColumn("n", F.count("*").over(by_anchor))
-        .where("n > 1 or size(array_distinct(windows)) < size(windows)")
-    )
-    windows = shared.select(
-        "key", "size", "anchor", "start", F.posexplode("windows").alias("place", "window")
+        cut.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+        .where("n > 1 or again")
+        .groupBy(F.col("key").alias(key), F.col("size").alias(size))
+        .agg(F.collect_set(F.struct("anchor", "start", "length")).alias(found := unused(docs, "found")))
     )
-    by_window = Window.partitionBy("anchor", "window")
+    windows = once.join(shared, same).select(
+        F.col(key).alias("key"),
+        F.col(size).alias("size"),
+        F.explode(_window_column(body, F.col(found), min_words)).alias("w"),
+    ).select("key", "size", "w.*")
     repeated = (
-        windows.withColumn("n", F.count("*").over(by_window))
+        windows.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "window")))
         .where("n > 1")
         .groupBy(F.col("key").alias(key), F.col("size").alias(size))
-        .agg(F.collect_list(F.col("start") + F.col("place")).alias(starts := unused(docs, "starts")))
+        .agg(F.collect_set("place").alias(starts := unused(docs, "starts")))
     )
 
     def kept(texts: pa.Array, copies: pa.Array, starts: pa.Array) -> pa.Array:
         return _without_windows(texts, copies, starts, min_words)
 
     joined = rows.join(repeated, same, "left")
-    left = arrow_udf(kept, _KEPT)(text.cast("binary"), F.col(copies), F.col(starts))
+    left = arrow_udf(kept, _KEPT)(body, F.col(copies), F.col(starts))
     done = joined.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), left.alias("k"))
     results = {
         text_col: F.col("k.text").cast("string"),

@@ -93,3 +93,11 @@ def test_benchmark_in_several_passes(spark, monkeypatch):
     size = sum(len((t or "").encode()) for _, t in items)
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
     assert run() == once
+
+
+def test_different_spans_with_equal_short_hashes_stay(spark):
+    """The hashes of these two windows of 35 words agree in their lower 32 bits."""
+    start = " ".join(f"word{i}" for i in range(34))
+    texts = [f"{start} 5982", f"{start} 17038"]
+    rows = drop_repeated_spans(frame(spark, [(i, t, "en", None, "", 1, "") for i, t in enumerate(texts)]))
+    assert sorted((r.text, r.n_removed) for r in rows.collect()) == sorted((t, 0) for t in texts)
