@@ -170,8 +170,9 @@ def near_duplicate_groups(
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per input row: ``doc_id``, ``text_key`` (a hash that, with
-    the id, finds the row again), ``fp`` (the fingerprint, signed) and
-    ``component_id``, the least id of the group. Null ids are never the least
+    the id, finds the row again), ``fp`` (the fingerprint, signed), ``label``
+    (a fingerprint that only this group has) and ``component_id``, the least id
+    of the group. Null ids are never the least
     unless the whole group has none. Equal texts share a fingerprint and so a
     group; texts without words form one group of fingerprint 0. An empty table
     gives an empty result.
@@ -189,8 +190,8 @@ def near_duplicate_groups(
         "fp", "least", F.coalesce("label", "fp").alias("label")
     )
     groups = members.groupBy("label").agg(F.min("least").alias("component_id"))
-    return rows.join(members.join(groups, "label").select("fp", "component_id"), "fp").select(
-        "doc_id", "text_key", "fp", "component_id"
+    return rows.join(members.join(groups, "label").select("fp", "label", "component_id"), "fp").select(
+        "doc_id", "text_key", "fp", "label", "component_id"
     )
 
 
@@ -209,8 +210,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, distance)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    group = F.coalesce(F.hex("component_id"), F.concat(F.lit("fp"), F.hex("fp")))
-    keep = groups.groupBy(group).agg(F.min(order).alias("k"))
+    keep = groups.groupBy("label").agg(F.min(order).alias("k"))
     keep = keep.select("k.doc_id", "k.text_key").checkpoint()
     rows = packed(docs, id=F.col(f"`{id_col}`"), key=F.xxhash64(F.col(f"`{text_col}`")))
     same = rows["id"].eqNullSafe(keep["doc_id"]) & (rows["key"] == keep["text_key"])

@@ -66,10 +66,15 @@ def test_links_keep_dense_and_sparse_groups_connected(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = frame(spark)
+    near = " ".join(f"n{i}" for i in range(400))
+    rows = [(None, near), (None, near + " end"), (-1, "one text"), (-1, "quite another matter")]
+    rows = documents() + [(i, t, "en", None, "", 1, "") for i, t in rows]
+    docs = frame(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     groups = {r.component_id for r in near_duplicate_groups(docs).collect()}
-    rows = kept.collect()
-    assert len(rows) == len(groups) and {r.doc_id for r in rows} == groups
+    label = _groups([_fingerprint(r[1]) for r in rows])
+    found = kept.collect()
+    assert sorted(label[_fingerprint(r.text)] for r in found) == sorted(set(label.values()))
+    assert {r.doc_id for r in found} == groups
     assert drop_near_duplicates(docs.limit(0)).count() == 0
