@@ -26,7 +26,8 @@ from contrail.llm.textbatch import (
 TOKENIZER = "word_bpe_49k.json"
 #: Id put after every example.
 END_ID = 2
-#: Pieces that a task chooses from; it packs until half of them are left.
+#: Pieces that a task chooses from; it packs until half of them are left, or
+#: until they no longer fill a sequence.
 POOL = 512
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 1_000_000
@@ -165,6 +166,15 @@ class Packer:
     def __init__(self, limits: Limits):
         self.limits = limits
         self.pool: list[Piece] = []
+        self.tokens = self.loss = 0  # of the pool
+
+    def ready(self) -> bool:
+        """Whether there is a choice of pieces, and enough to reach a limit."""
+        return len(self.pool) >= POOL and (
+            self.tokens >= self.limits.tokens
+            or self.loss >= self.limits.loss_tokens
+            or len(self.pool) >= self.limits.segments
+        )
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Take a piece; yields the sequences that it fills on its own."""
@@ -173,10 +183,15 @@ class Packer:
             head, piece = piece.cut(whole)
             yield [head]
         self.pool.append(piece)
+        self.tokens += piece.length
+        self.loss += piece.loss
 
     def pack(self, leave: int) -> Iterator[list[Piece]]:
         """Fill sequences until at most ``leave`` pieces wait.
 
+        Unless all are to be packed, it also stops when the waiting pieces are
+        too few to reach a limit, so that no sequence stays short.
+
         The next piece of a sequence is the one that fits whose demand (tokens,
         segments, tokens with loss) has the largest dot product with the room
         left, all as shares of their limits. When none fits, the largest is cut
@@ -186,6 +201,8 @@ class Packer:
         demand = np.array([[p.length, 1, p.loss] for p in self.pool], float).reshape(-1, 3) / caps
         waiting = np.ones(len(self.pool), bool)
         while waiting.sum() > leave:
+            if leave and demand[waiting].sum(axis=0).max() < 1 - 1e-9:
+                break
             room, chosen = np.ones(3), []
             while room.min() > 1e-9 and waiting.any():
                 fits = waiting & (demand <= room + 1e-9).all(axis=1)
@@ -205,6 +222,8 @@ class Packer:
                 break
             yield chosen
         self.pool = [p for p, w in zip(self.pool, waiting) if w]
+        self.tokens = sum(p.length for p in self.pool)
+        self.loss = sum(p.loss for p in self.pool)
 
     def finish(self) -> Iterator[list[Piece]]:
         """Pack the rest. Sequences that stay short are cut into parts whose
@@ -278,7 +297,7 @@ def pack_examples(
                     whole = head + body + _END
                     piece = Piece(row, 0, whole, len(whole) // 4, len(head) // 4)
                     ready.extend(packer.add(piece))
-                    if len(packer.pool) >= POOL:
+                    if packer.ready():
                         ready.extend(packer.pack(leave=POOL // 2))
                 at += len(part)
                 yield _records(ready, sequence, types)

@@ -66,3 +66,14 @@ def test_prompts_bear_no_loss(spark):
     for p in pack_examples(docs, path, limits, prompt_col="q").collect():
         sequences[p.sequence_id] += max(0, p.start + p.length - max(p.start, 50))
     assert max(sequences.values()) <= 20
+
+
+@pytest.mark.parametrize("words, full", [(4, (4096, None)), (1, (None, 1024))])
+def test_short_texts_fill_sequences(spark, words, full):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"repeat('the ', {words}) AS text").coalesce(1)
+    sequences = defaultdict(list)
+    for p in pack_examples(docs, path).collect():
+        sequences[p.sequence_id].append(p.length)
+    short = [s for s in sequences.values() if sum(s) != full[0] and len(s) != full[1]]
+    assert sum(map(sum, short)) < 4096 and len(short) < len(sequences)
