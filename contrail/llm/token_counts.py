@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from contrail.llm.rows import unused
 from contrail.llm.textbatch import by_size
-from contrail.sources.sinks import path_exists, shared_dir, stored
+from contrail.sources.sinks import path_exists, scratch_path, stored
 
 TOKENIZER = "piece_bpe_32k.model"
 #: Texts with more tokens don't fit into one training sequence.
@@ -101,7 +101,8 @@ def with_token_counts(
     else:
         wanted = wanted.withColumn("n_tokens", F.lit(None).cast("long"))
     wanted, _ = stored(wanted, "token-lookup")
-    missing = wanted.where("n_tokens is null").select("digest")
+    # As a table of its own, its size tells the planner whether to broadcast it.
+    missing, _ = stored(wanted.where("n_tokens is null").select("digest"), "token-misses")
     texts = keyed.groupBy(digest).agg(F.min(text).alias("text"))
     fresh, _ = stored(
         _count_tokens(texts.join(missing, "digest", "left_semi"), tokenizer), "token-counts"
@@ -120,10 +121,10 @@ def with_token_counts(
 
 
 def run_count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document. Counts stay in the shared folder for later runs."""
+    """Bytes and tokens of every document, counted from an empty cache."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    cache = f"{shared_dir(spark)}/contrail/token-cache"
+    cache = scratch_path(spark, "token-cache")
     return with_token_counts(docs, tokenizer, cache).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
