@@ -8,14 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from contrail.llm.rows import packed, unpacked
-from contrail.llm.textbatch import SLICE_BYTES, by_size
+from contrail.llm.textbatch import SLICE_BYTES, by_size, hash_spans
 from contrail.sources.sinks import stored
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -23,6 +24,10 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 RUN_TOKENS = 64
 #: Linked id pairs that are sent to every executor, at most (about 200 MB there).
 BROADCAST_PAIRS = 4_000_000
+#: Words whose ids a worker remembers, and their longest size.
+KNOWN_WORDS, WORD_BYTES = 200_000, 64
+#: New words that are encoded as one text.
+JOINED_WORDS = 500
 #: Ids of a vocabulary are below this.
 _IDS = 1 << 20
 
@@ -92,10 +97,75 @@ class Tokens:
     first: np.ndarray  # text i has the tokens first[i] to first[i + 1]
 
 
-def _tokens(ids: list[list[int]], vocabulary: Vocabulary) -> Tokens:
-    flat = np.fromiter((i for found in ids for i in found), np.int64, sum(map(len, ids)))
-    first = np.concatenate([[0], np.cumsum([len(found) for found in ids])]).astype(np.int64)
-    return Tokens(flat, np.cumsum(vocabulary.size[flat]), first)
+def _word_starts(blob: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their tokens: at their starts, and
+    before a space that follows a letter or sign and isn't the text's last byte.
+
+    No token of either kind goes on behind such a place. Spaces after white
+    space belong to what is before them. Of non-ASCII characters only those of
+    two bytes from U+00C0 on are looked at, as none of them is white space.
+    """
+    before, lead = np.r_[0, blob][:-1], np.r_[0, 0, blob][:-2]
+    sign = (before > 0x20) & (before < 0x7F) | (before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0)
+    starts = (blob == 0x20) & sign
+    starts[np.append(first[1:], len(blob))[: len(first)] - 1] = False
+    starts[first] = True
+    return np.flatnonzero(starts)
+
+
+class Words:
+    """Ids and sizes of the tokens of single words, which start with a space.
+
+    Each distinct word of a slice is encoded once, and short ones are remembered.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.known: dict[bytes, bytes | None] = {}
+
+    def _encode(self, runs: list[list[bytes]]) -> dict[bytes, bytes | None]:
+        """Encode each run of words as one text and deal its ids to the words."""
+        texts, found, again = [b"".join(run) for run in runs], {}, []
+        encoded = self.vocabulary.encode([t[1:].decode("utf-8", "replace") for t in texts])
+        for run, text, own in zip(runs, texts, encoded):
+            if b"".join(map(self.vocabulary.data.__getitem__, own)) != text:
+                again += [[word] for word in run if len(run) > 1]
+                found.update(dict.fromkeys(run))
+                continue
+            ids = np.array(own, "<i4")
+            ends = np.cumsum(np.fromiter(map(len, run), np.int64, len(run)))
+            cuts = (4 * np.searchsorted(np.cumsum(self.vocabulary.size[ids]), ends) + 4).tolist()
+            data = ids.tobytes()
+            found.update((w, data[i:j]) for w, i, j in zip(run, [0, *cuts], cuts))
+        return found | self._encode(again) if again else found
+
+    def _runs(self, words: list[bytes]) -> list[list[bytes]]:
+        """Words that end in a letter or sign have the same tokens in one text."""
+        plain = [w for w in words if 0x20 < w[-1] < 0x7F]
+        runs = [[w] for w in words if not 0x20 < w[-1] < 0x7F]
+        return runs + [plain[i : i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+
+    def __call__(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of each word, or None if their bytes aren't those of the word."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        found = self._encode(self._runs(new))
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= WORD_BYTES)
+        return [found[w] if w in found else self.known[w] for w in words]
+
+
+def _tokens(
+    ids: list[bytes | None], word: np.ndarray, first: np.ndarray, vocabulary: Vocabulary
+) -> Tokens:
+    """The tokens of texts whose words are ``word`` (numbers into ``ids``)."""
+    flat = np.frombuffer(b"".join(i or b"" for i in ids), "<i4").astype(np.int64)
+    sizes = np.fromiter((len(i or b"") // 4 for i in ids), np.int64, len(ids))
+    lengths = sizes[word]
+    after = np.concatenate([[0], np.cumsum(lengths)])
+    shift = (np.cumsum(sizes) - sizes)[word] - after[:-1]
+    own = flat[np.repeat(shift, lengths) + np.arange(after[-1])]
+    return Tokens(own, np.cumsum(vocabulary.size[own]), after[first])
 
 
 def merge(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -139,20 +209,26 @@ class Aligner:
 
     def __init__(self, first: str, second: str):
         self.a, self.b = load_vocabulary(first), load_vocabulary(second)
+        self.words_a, self.words_b = Words(self.a), Words(self.b)
         self.size = max(len(self.a.data), len(self.b.data))
         self.written = [b"%d%c" % (i, mark) for mark in b",|;" for i in range(self.size)]
 
     def _encode(self, texts: list[bytes | None]) -> tuple[Tokens, Tokens]:
         """The tokens of both sides; none where one doesn't give the text's own bytes."""
-        known = [t.decode("utf-8", "replace") if t else "" for t in texts]
-        sides = self.a.encode(known), self.b.encode(known)
-        for i, text in enumerate(texts):
-            whole = b" " + (text or b"")
-            if not text or any(
-                b"".join(map(v.data.__getitem__, ids[i])) != whole for v, ids in zip((self.a, self.b), sides)
-            ):
-                sides[0][i] = sides[1][i] = []
-        return _tokens(sides[0], self.a), _tokens(sides[1], self.b)
+        sizes = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        joined = b"".join(b" " + t for t in texts if t)
+        start = _word_starts(np.frombuffer(joined, np.uint8), edges[:-1][sizes > 0])
+        end = np.append(start[1:], len(joined))[: len(start)]
+        hashes = hash_spans(np.frombuffer(joined, np.uint8), start, end)
+        _, index, word = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct = [joined[i:j] for i, j in zip(start[index].tolist(), end[index].tolist())]
+        ids = self.words_a(distinct), self.words_b(distinct)
+        text = np.searchsorted(edges, start, side="right") - 1
+        wrong = np.array([x is None or y is None for x, y in zip(*ids)], bool)[word]
+        kept = ~np.isin(text, text[wrong])
+        first = np.searchsorted(text[kept], np.arange(len(texts) + 1))
+        return tuple(_tokens(i, word[kept], first, v) for i, v in zip(ids, (self.a, self.b)))
 
     def _groups(self, a: Tokens, b: Tokens, cuts_a: np.ndarray, cuts_b: np.ndarray) -> list[bytes]:
         """The groups of each text: ids before ``|`` and after it, ``;`` between groups."""
@@ -190,17 +266,26 @@ class Aligner:
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def _aligned(text: Column, first: str, second: str) -> Column:
-    @arrow_udf(_ALIGNED)
-    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _aligned(rows: DataFrame, text_col: str, first: str, second: str) -> DataFrame:
+    """``rows`` (one struct column ``row``) with the alignment of a text in it.
+
+    Results go back slice by slice, as they are larger than the texts.
+    """
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first, second) not in _aligners:
             _aligners[first, second] = Aligner(first, second)
         align = _aligners[first, second]
         for batch in batches:
-            parts = [align(part) for part in by_size(batch, SLICE_BYTES // 2)]
-            yield pa.concat_arrays(parts or [align([])])
+            row, at = batch.column("row"), 0
+            texts = pc.struct_field(row, [row.type.get_field_index(text_col)])
+            for part in by_size(texts.cast(pa.binary()), SLICE_BYTES // 2):
+                found = align(part)
+                yield pa.record_batch([row.slice(at, len(part)), found], ["row", "found"])
+                at += len(part)
 
-    return of_texts(text.cast("binary"))
+    schema = T.StructType([rows.schema["row"], T.StructField("found", T.DataType.fromDDL(_ALIGNED))])
+    return rows.mapInArrow(of_rows, schema)
 
 
 def align_tokens(docs: DataFrame, first: str, second: str, text_col: str = "text") -> DataFrame:
@@ -214,7 +299,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, text_col: str = "text
     it occurs). Null and empty texts, and texts whose tokens don't add up to
     them, have no tokens. Existing columns of these names are replaced.
     """
-    rows = packed(docs, found=_aligned(F.col(f"`{text_col}`"), first, second))
+    text = next(c for c in docs.columns if c.lower() == text_col.lower())
+    rows = _aligned(packed(docs), text, first, second)
     names = ("n_a", "n_b", "n_groups", "n_links", "groups", "pairs")
     return unpacked(rows, docs.columns, **{name: F.col("found").getField(name) for name in names})
 
