@@ -25,7 +25,7 @@ RUN_TOKENS = 64
 #: Linked id pairs that are sent to every executor, at most (about 200 MB there).
 BROADCAST_PAIRS = 4_000_000
 #: Words whose ids a worker remembers, and their longest size.
-KNOWN_WORDS, WORD_BYTES = 200_000, 64
+KNOWN_WORDS, WORD_BYTES = 100_000, 64
 #: New words that are encoded as one text.
 JOINED_WORDS = 500
 #: Ids of a vocabulary are below this.
@@ -71,6 +71,8 @@ def load_vocabulary(path: str) -> Vocabulary:
             for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))
         ]
         return Vocabulary(lambda texts: pieces.encode(texts, num_threads=1), data)
+    # Spark runs a task on every core; threads of the library's own only cost memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -279,7 +281,7 @@ def _aligned(rows: DataFrame, text_col: str, first: str, second: str) -> DataFra
         for batch in batches:
             row, at = batch.column("row"), 0
             texts = pc.struct_field(row, [row.type.get_field_index(text_col)])
-            for part in by_size(texts.cast(pa.binary()), SLICE_BYTES // 2):
+            for part in by_size(texts.cast(pa.binary()), SLICE_BYTES // 8):
                 found = align(part)
                 yield pa.record_batch([row.slice(at, len(part)), found], ["row", "found"])
                 at += len(part)
