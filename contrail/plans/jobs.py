@@ -1,7 +1,7 @@
 """Batch jobs: rebuild marts from input paths into result folders.
 
 A job checks its inputs and paths before it writes anything: every column
-the mart reads must exist in the stored files, and no result folder may
+the mart reads must exist in at least one stored file, and no result folder may
 equal or overlap an input or another result. Each mart is written once
 and then read back from its folder, so what a caller sees (row counts,
 previews) is what was stored, not a second computation.
@@ -28,14 +28,14 @@ from contrail.schemas import SCHEMAS
 from contrail.sources.tables import (
     DataFolder,
     SchemaError,
-    conform,
+    missing_columns,
     read_airlines,
     read_airports,
     read_flights,
+    read_table,
 )
 
 
-
 @dataclass(frozen=True)
 class MartSpec:
     """What a mart reads (table -> columns) and how it is built."""
@@ -88,15 +88,16 @@ MARTS: dict[str, MartSpec] = {
 }
 
 
-def _check_columns(names: list[str], stored: Mapping[str, DataFrame]) -> None:
+def _check_columns(spark: SparkSession, names: list[str], inputs: Mapping[str, str]) -> None:
+    needed: dict[str, dict[str, None]] = {}
     for name in names:
         for table, cols in MARTS[name].needs.items():
-            if table not in stored:
+            if table not in inputs:
                 raise ValueError(f"mart {name} needs the {table} input path")
-            present = {c.lower() for c in stored[table].columns}
-            missing = [c for c in cols if c not in present]
-            if missing:
-                raise SchemaError(f"mart {name}: {table} lacks columns {missing}")
+            needed.setdefault(table, {}).update(dict.fromkeys(cols))
+    for table, cols in needed.items():
+        if missing := missing_columns(spark, inputs[table], cols):
+            raise SchemaError(f"marts {names}: {table} lacks columns {missing}")
 
 
 def refresh_marts(
@@ -113,9 +114,8 @@ def refresh_marts(
         raise ValueError(f"unknown marts: {sorted(unknown)}")
     names = list(results)
     check_result_paths([results[n] for n in names], inputs.values())
-    stored = {t: spark.read.parquet(p) for t, p in inputs.items()}
-    _check_columns(names, stored)
-    tables = {t: conform(df, SCHEMAS[t]) for t, df in stored.items()}
+    _check_columns(spark, names, inputs)
+    tables = {t: read_table(spark, p, SCHEMAS[t]) for t, p in inputs.items()}
     out = {}
     for name in names:
         write_overwrite(MARTS[name].build(tables), results[name])

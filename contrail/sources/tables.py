@@ -15,6 +15,7 @@ pruning still reach the Parquet scan.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -153,6 +154,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(stored, schema)
 
 
+def missing_columns(spark: SparkSession, path: str, needed: Iterable[str]) -> list[str]:
+    """The ``needed`` columns that no Parquet file at ``path`` stores.
+
+    One file answers for most tables; others are looked at, one by one, only
+    while a column is still missing.
+    """
+    table = spark.read.parquet(path)
+    left = {c.lower() for c in needed} - {c.lower() for c in table.columns}
+    for file in table.inputFiles() if left else ():
+        left -= {c.lower() for c in spark.read.parquet(file).columns}
+        if not left:
+            break
+    return [c for c in needed if c.lower() in left]
+
+
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """The flights fact as the declared 31-column typed table."""
     return read_table(spark, path, SCHEMAS["flights"])

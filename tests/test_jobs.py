@@ -1,11 +1,15 @@
+import glob
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import jobs
 from contrail.sources.sinks import PathConflictError, check_result_paths
 from contrail.sources.tables import SchemaError
 from tests.conftest import duck, same_rows
+from tests.helpers import golden
 
 
 def _inputs(d):
@@ -105,3 +109,23 @@ def test_results_that_reach_an_input_through_links_or_schemes_are_refused(spark,
         with pytest.raises(PathConflictError):
             jobs.refresh_mart(spark, "top_aircraft", {"flights": source}, result)
     assert spark.read.parquet(source).count() == rows
+
+
+@pytest.mark.parametrize("wide_first", [False, True])
+def test_marts_read_files_of_different_layouts(spark, tmp_dir, wide_first):
+    flights, airlines, airports = golden(spark)
+    wide = flights.withColumn("day_of_week", F.col("day_of_week").cast("long")).drop("tail_number")
+    parts = [wide, flights] if wide_first else [flights, wide]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{tmp_dir}/part{i}")
+        (file,) = glob.glob(f"{tmp_dir}/part{i}/*.parquet")
+        os.makedirs(f"{tmp_dir}/flights", exist_ok=True)
+        shutil.copy(file, f"{tmp_dir}/flights/{i}.parquet")
+    airlines.write.parquet(f"{tmp_dir}/airlines")
+    airports.write.parquet(f"{tmp_dir}/airports")
+    inputs = {t: f"{tmp_dir}/{t}" for t in ("flights", "airlines", "airports")}
+    both = flights.unionByName(flights.withColumn("tail_number", F.lit(None).cast("string")))
+    tables = {"flights": both, "airlines": airlines, "airports": airports}
+    written = jobs.refresh_marts(spark, inputs, {n: f"{tmp_dir}/out/{n}" for n in jobs.MARTS})
+    for name, mart in written.items():
+        same_rows(mart.collect(), jobs.MARTS[name].build(tables).collect())
