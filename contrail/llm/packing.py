@@ -48,7 +48,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 1024
+    segments: int = 4096  # as many as there are tokens: no limit of its own unless set
     loss_tokens: int = 4096
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from contrail.llm.rows import packed, unpacked
+from contrail.llm.rows import packed, unpacked, unused
 
 #: Items packed on the driver: per shard, so many bundles of small groups, and
 #: no more groups that are large enough to count on their own.
@@ -114,19 +114,19 @@ def with_slots(rows: DataFrame, key_cols: list[str], shard_col: str = "shard") -
     whole shard.
     """
     runs = max(1, rows.count() // RUN_ROWS)
-    dealt = rows.withColumn("run", F.pmod(F.xxhash64(*key_cols), F.lit(runs)))
-    before = Window.partitionBy(shard_col).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    run, base, number = (unused(rows, name) for name in ("run", "base", "number"))
+    dealt = rows.withColumn(run, F.pmod(F.xxhash64(*key_cols), F.lit(runs)))
+    before = Window.partitionBy(shard_col).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        dealt.groupBy(shard_col, "run")
-        .count()
-        .select(shard_col, "run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+        dealt.groupBy(shard_col, run)
+        .agg(F.count("*").alias(number))
+        .select(shard_col, run, F.coalesce(F.sum(number).over(before), F.lit(0)).alias(base))
     )
-    number = F.row_number().over(Window.partitionBy(shard_col, "run").orderBy(*key_cols))
+    place = F.row_number().over(Window.partitionBy(shard_col, run).orderBy(*key_cols))
     return (
-        dealt.withColumn("slot", number)
-        .join(starts, [shard_col, "run"])
-        .withColumn("slot", F.col("base") + F.col("slot") - 1)
-        .drop("run", "base")
+        dealt.withColumn(number, place)
+        .join(starts, [shard_col, run])
+        .select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() != "slot"], (F.col(base) + F.col(number) - 1).alias("slot"))
     )
 
 

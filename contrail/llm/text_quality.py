@@ -12,10 +12,10 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Shares that the rules limit, and the least spread to assume for each.
 SPREAD = {"word_length": 0.5, "symbols": 0.01, "dup_lines": 0.05, "repeats": 0.05}
-#: A text fails beyond the upper (or lower) quartile by so many spreads.
-REACH = 4.0
-#: Groups with fewer texts take the limits of their language, or of all texts.
-MIN_GROUP = 100
+#: A text fails beyond the upper (or lower) quartile by so many spreads. The
+#: quartiles of a few texts are uncertain, so a group of n texts reaches
+#: 1 + FEW / n times as far.
+REACH, FEW = 4.0, 10.0
 
 
 def _repeated_words(words: Column, n_words: Column) -> Column:
@@ -86,40 +86,23 @@ def _shares() -> dict[str, Column]:
 def adaptive_limits(signals: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Quartiles of every share per language and source, from mergeable sketches.
 
-    Each group has a quantile sketch; merged, the sketches describe a language
-    and the whole corpus, which stand in for groups of fewer than MIN_GROUP
-    texts. Texts without words are left out. Returns ``lang``, ``source`` and
-    ``limits`` (per share: ``low``, ``high``).
+    Every language and source has its own limits, however few texts it has; they
+    only get wider the fewer there are, so one text more changes them little.
+    Tasks sketch their own texts, and the sketches of a group are merged. Texts
+    without words are left out. Returns ``lang``, ``source`` and ``limits`` (per
+    share: ``low``, ``high``).
     """
     lang, source = F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{source_col}`").alias("source")
-    texts = signals.where("n_words > 0")
-    groups = texts.groupBy(lang, source).agg(
+    groups = signals.where("n_words > 0").groupBy(lang, source).agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items()],
     )
-
-    def merged(*keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in SPREAD]
-        )
-
-    def limits(df: DataFrame, name: str) -> DataFrame:
-        found = []
-        for share, spread in SPREAD.items():
-            low, high = (F.kll_sketch_get_quantile_double(share, F.lit(q)) for q in (0.25, 0.75))
-            reach = REACH * F.greatest(high - low, F.lit(spread))
-            found.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(share))
-        keys = [c for c in ("lang", "source") if c in df.columns]
-        return df.select(*keys, F.when(F.col("n") >= MIN_GROUP, F.struct(*found)).alias(name))
-
-    by_lang = limits(merged("lang"), "of_lang").withColumnRenamed("lang", "l")
-    everything = limits(merged().withColumn("n", F.lit(MIN_GROUP)), "of_all")
-    return (
-        limits(groups, "own")
-        .join(by_lang, F.col("lang").eqNullSafe(F.col("l")), "left")
-        .join(F.broadcast(everything))
-        .select("lang", "source", F.coalesce("own", "of_lang", "of_all").alias("limits"))
-    )
+    found = []
+    for share, spread in SPREAD.items():
+        low, high = (F.kll_sketch_get_quantile_double(share, F.lit(q)) for q in (0.25, 0.75))
+        reach = REACH * (1 + FEW / F.col("n")) * F.greatest(high - low, F.lit(spread))
+        found.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(share))
+    return groups.select("lang", "source", F.struct(*found).alias("limits"))
 
 
 def judge_quality(

@@ -19,7 +19,6 @@ WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=T
 STEM_BYTES = (4, 5, 6)
 #: Labelled texts to learn from, half of them toxic where there are enough.
 MAX_EXAMPLES = 10_000
-MAX_FEATURES = 4_000
 #: A feature counts if this share of toxic texts has it, and so many times as many as others.
 MIN_SHARE, MIN_RATIO = 0.005, 20.0
 #: A text is toxic from this chance of any toxic grade on. It is under a half
@@ -103,10 +102,13 @@ def train_severity(
 ) -> SeverityModel:
     """Learn from at most ``max_examples`` labelled texts, chosen by a hash of their id.
 
-    Labels say toxic or not. Grade 0 is not toxic; toxic texts have grade 1, or
-    2 if they have more toxic features than the median toxic text. Features are
-    counted by Spark; only those far more frequent in toxic texts reach the
-    driver, at most MAX_FEATURES. Without toxic labels nothing is toxic.
+    Labels say toxic or not, so only the first threshold is learnt from them.
+    Grade 2 stands for toxic texts with more toxic features than the median one:
+    it orders toxic texts by how much of such language they have, not by a
+    judgement of how grave it is. Features are counted by Spark; all those far
+    more frequent in toxic texts are used. As each is in at least MIN_SHARE of a
+    bounded number of texts, they fit on the driver. Without toxic labels
+    nothing is toxic.
     """
     known = labels.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{toxic_col}`").cast("int").alias("toxic")
@@ -132,16 +134,19 @@ def train_severity(
         .agg(share.alias("share"), (share / other).alias("ratio"), has[0].alias("n"))
         .where(F.col("feature").isNotNull())
         .where((F.col("share") >= MIN_SHARE) & (F.col("ratio") >= MIN_RATIO) & (F.col("n") > 1))
-        .orderBy(F.desc("ratio"), "feature")
-        .limit(MAX_FEATURES)
+        .select("feature")
         .collect()
     )
     features = np.array(sorted(r["feature"] for r in picked), np.int64)
     if not len(features):
         return SeverityModel(features, np.zeros(0), np.array([50.0, 51.0]))
-    wanted = F.array(*[F.lit(int(f)) for f in features])
-    rows = examples.select("toxic", F.array_intersect("features", wanted).alias("f")).collect()
-    found = [np.searchsorted(features, np.array(r["f"], np.int64)) for r in rows]
+
+    def numbers(texts: pa.Array) -> pa.Array:
+        own = [np.flatnonzero(np.isin(features, f)) for f in texts.to_numpy(zero_copy_only=False)]
+        return pa.array(own, pa.list_(pa.int64()))
+
+    rows = examples.select("toxic", arrow_udf(numbers, "array<long>")("features").alias("f")).collect()
+    found = [np.array(r["f"], np.int64) for r in rows]
     is_toxic = np.array([r["toxic"] for r in rows])
     counts = np.array([len(f) for f in found])
     grades = is_toxic * (1 + (counts > np.median(counts[is_toxic == 1])))

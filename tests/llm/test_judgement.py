@@ -42,6 +42,18 @@ def test_limits_follow_the_group(spark):
     assert not kept.pop(1000) and all(kept.values())
 
 
+def test_limits_change_little_with_one_text_more(spark):
+    """Symbols are normal in sources of any size, even if the language has none elsewhere."""
+    sizes = {3: "tiny", 99: "under", 100: "over"}
+    rows = [(f"{name}#{i}", name, "#") for size, name in sizes.items() for i in range(size)]
+    rows += [(f"plain{i}", "plain", "") for i in range(300)]
+    rows += [("odd", "plain", "#"), ("odd small", "few", "#")] + [(f"few{i}", "few", "") for i in range(30)]
+    texts = [(i, " ".join(f"{k}w{i[:3]}{mark}" for k in range(60)), source, "en") for i, source, mark in rows]
+    docs = spark.createDataFrame(texts, "doc_id string, text string, source string, lang string")
+    kept = {r.doc_id: r.kept for r in judge_quality(quality_signals(docs)).collect()}
+    assert not kept.pop("odd") and not kept.pop("odd small") and all(kept.values())
+
+
 def test_ordinal_weights_order_the_grades():
     r = np.random.default_rng(1)
     rows = [np.flatnonzero(r.random(6) < 0.4) for _ in range(600)]

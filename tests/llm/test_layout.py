@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contrail.llm.packing import TOKENIZER, Limits, pack_examples
@@ -33,6 +34,14 @@ def test_shards_keep_equal_texts_and_number_every_row(spark):
     assert with_shards(frame(spark).limit(0)).count() == 0
 
 
+def test_slots_leave_columns_of_any_name_alone(spark):
+    columns = {c: F.lit(f"own {c}") for c in ("run", "base", "count", "number")}
+    rows = frame(spark).withColumns(columns)
+    slotted = with_slots(with_shards(rows, 4), ["doc_id", "text"])
+    assert slotted.columns == [*rows.columns, "size", "shard", "slot"]
+    assert slotted.select(*columns).distinct().collect() == [tuple(f"own {c}" for c in columns)]
+
+
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=256, segments=3, loss_tokens=100)])
 def test_packed_ids_restore_every_document(spark, limits):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -68,12 +77,12 @@ def test_prompts_bear_no_loss(spark):
     assert max(sequences.values()) <= 20
 
 
-@pytest.mark.parametrize("words, full", [(4, (4096, None)), (1, (None, 1024))])
-def test_short_texts_fill_sequences(spark, words, full):
+@pytest.mark.parametrize("words", [4, 2, 1])
+def test_short_texts_fill_sequences(spark, words):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     docs = spark.range(5000).selectExpr("id AS doc_id", f"repeat('the ', {words}) AS text").coalesce(1)
     sequences = defaultdict(list)
     for p in pack_examples(docs, path).collect():
         sequences[p.sequence_id].append(p.length)
-    short = [s for s in sequences.values() if sum(s) != full[0] and len(s) != full[1]]
+    short = [s for s in sequences.values() if sum(s) != 4096]
     assert sum(map(sum, short)) < 4096 and len(short) < len(sequences)
