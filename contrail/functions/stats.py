@@ -57,9 +57,11 @@ def ols_columns(y: str | Column, x: str | Column) -> list[Column]:
 
 
 def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in miles between two points given in degrees."""
+    """Great-circle distance in miles between two points given in degrees; NULL if
+    a coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # least() skips NULLs, so they are kept out of it.
+    return F.when(a.isNotNull(), 2 * EARTH_RADIUS_MILES * F.asin(F.least(F.lit(1.0), F.sqrt(a))))

@@ -273,11 +273,8 @@ def route_distance_vs_coordinates(
     )
 
 
-def split_known_codes(
-    flights: DataFrame, airlines: DataFrame, airports: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined): flights whose carrier and both airports are
-    listed, and the rest with the first failing test as ``reason``."""
+def with_unknown_reason(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """``flights`` with ``reason``: the first code that isn't listed, or NULL."""
     carriers = airlines.where(F.col("iata_code").isNotNull()).select(
         F.col("iata_code").alias("_airline_code"), F.lit(True).alias("_airline_ok")
     ).distinct()
@@ -294,10 +291,17 @@ def split_known_codes(
         .when(F.col("_origin_ok").isNull(), "unknown_origin")
         .when(F.col("_dest_ok").isNull(), "unknown_destination")
     )
-    tagged = tagged.select(*FLIGHT_COLUMNS, reason.alias("reason"))
+    return tagged.select(*flights.columns, reason.alias("reason"))
+
+
+def split_known_codes(
+    flights: DataFrame, airlines: DataFrame, airports: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantined): flights whose carrier and both airports are
+    listed, and the rest with the first failing test as ``reason``."""
+    tagged = with_unknown_reason(flights.select(*FLIGHT_COLUMNS), airlines, airports)
     accepted = tagged.where(F.col("reason").isNull()).select(*FLIGHT_COLUMNS)
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return accepted, quarantined
+    return accepted, tagged.where(F.col("reason").isNotNull())
 
 
 def run_flights_column_profile(spark, data_dir):
