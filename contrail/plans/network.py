@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators import graph
+from contrail.sources.sinks import remove_scratch, stored
 from contrail.sources.tables import DataFolder
 
 
@@ -108,6 +109,65 @@ def shortest_distance_from_hub(flights: DataFrame, source: str | None = None) ->
     return _with_routes(flights, run)
 
 
+def critical_airports(flights: DataFrame) -> DataFrame:
+    """What the closure of each airport does to the airports connected with it.
+
+    Returns ``code``, ``connected`` (other airports it is connected with),
+    ``parts`` (into how many separate parts these fall without it) and
+    ``cut_off`` (airports outside the largest part).
+
+    All closures are worked out together, as one network whose nodes are pairs
+    of a closed and an open airport. Neighbours of the best connected airport of
+    a part stay connected through it, so links between two of them only matter
+    when it is the one that closes. That leaves little more than a tree for each
+    closure; the work grows with the square of the airports, not with flights.
+    """
+
+    def run(routes: DataFrame) -> DataFrame:
+        parts = graph.connected_components(route_nodes(routes), route_edges(routes))
+        links = route_edges(routes).where("src != dst").select("src", "dst")
+        links, links_path = stored(links.union(links.select("dst", "src")).distinct(), "links")
+        degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+        hubs = (
+            parts.join(degrees, F.col("code") == F.col("src"))
+            .groupBy("component")
+            .agg(F.max_by("code", F.struct("degree", "code")).alias("hub"))
+        )
+        nodes = parts.join(hubs, "component", "left").select("code", "component", "hub")
+        near = links.select(F.col("src").alias("near"), F.col("dst").alias("to_hub")).join(
+            hubs.select(F.col("hub").alias("to_hub")), "to_hub"
+        ).select("near").distinct()
+        near_src, near_dst = (near.select(F.col("near").alias(c), F.lit(True).alias(f"{c}_near")) for c in ("src", "dst"))
+        known = links.join(near_src, "src", "left").join(near_dst, "dst", "left")
+        between = F.coalesce(F.col("src_near") & F.col("dst_near"), F.lit(False))
+        owned = known.select("src", "dst", between.alias("between")).join(
+            nodes.select(F.col("code").alias("src"), "component", "hub"), "src"
+        )
+        needed = (F.col("src") == F.col("hub")) | (F.col("dst") == F.col("hub")) | ~F.col("between")
+        closed = nodes.select(F.col("code").alias("closed"), "component")
+        left = (
+            owned.join(closed, "component")
+            .where((F.col("closed") != F.col("src")) & (F.col("closed") != F.col("dst")))
+            .where(needed | (F.col("closed") == F.col("hub")))
+        )
+        pairs = nodes.join(closed, "component").where(F.col("closed") != F.col("code"))
+        found = graph.connected_components(
+            pairs.select(F.struct("closed", "code").alias("code")),
+            left.select(*[F.struct("closed", F.col(c).alias("code")).alias(c) for c in ("src", "dst")]),
+        )
+        sizes = found.groupBy(F.col("code.closed").alias("code"), "component").agg(F.count(F.lit(1)).alias("size"))
+        cut = sizes.groupBy("code").agg(
+            F.sum("size").alias("connected"),
+            F.count(F.lit(1)).alias("parts"),
+            (F.sum("size") - F.max("size")).alias("cut_off"),
+        )
+        result, _ = stored(nodes.select("code").join(cut, "code", "left").fillna(0), "critical")
+        remove_scratch(flights.sparkSession, links_path)
+        return result
+
+    return _with_routes(flights, run)
+
+
 def run_airport_pagerank(spark, data_dir):
     return airport_pagerank(DataFolder(spark, data_dir).flights())
 
@@ -122,3 +182,7 @@ def run_hops_from_hub(spark, data_dir):
 
 def run_shortest_distance_from_hub(spark, data_dir):
     return shortest_distance_from_hub(DataFolder(spark, data_dir).flights())
+
+
+def run_critical_airports(spark, data_dir):
+    return critical_airports(DataFolder(spark, data_dir).flights())
