@@ -32,6 +32,31 @@ class Queries:
     ids: list[str]
     items: list[np.ndarray]
     window: int
+    #: For each window size: the windows' hashes in order, and their items and starts.
+    hashed: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` word numbers."""
+    n = max(0, len(words) - size + 1)
+    total = np.zeros(n, np.uint64)
+    for k in range(size):
+        total = (total ^ words[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def _hashed(items: list[np.ndarray], window: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    by_size: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for i, item in enumerate(items):
+        found = _window_hashes(item, size := min(window, len(item)))
+        by_size.setdefault(size, []).append((found, np.full(len(found), i), np.arange(len(found))))
+    out = {}
+    for size, parts in by_size.items():
+        hashes, own, start = map(np.concatenate, zip(*parts))
+        order = np.argsort(hashes, kind="stable")
+        out[size] = hashes[order], own[order], start[order]
+    return out
 
 
 def benchmark_queries(items: list[tuple[str, bytes | None]], window: int) -> Queries:
@@ -44,7 +69,7 @@ def benchmark_queries(items: list[tuple[str, bytes | None]], window: int) -> Que
             sequences.append(
                 np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], np.uint32)
             )
-    return Queries(numbers, ids, sequences, window)
+    return Queries(numbers, ids, sequences, window, _hashed(sequences, window))
 
 
 def _suffixes(shard: np.ndarray, depth: int, shortest: int) -> tuple[np.ndarray, list[bytes]]:
@@ -62,11 +87,25 @@ def _suffixes(shard: np.ndarray, depth: int, shortest: int) -> tuple[np.ndarray,
     return starts[order], [keys[i] for i in order]
 
 
+def _present(shard: np.ndarray, queries: Queries) -> list[tuple[int, int]]:
+    """Items and starts of the benchmark windows whose hash occurs in ``shard``."""
+    found = []
+    for size, (hashes, item, start) in queries.hashed.items():
+        own = np.unique(_window_hashes(shard, size))
+        first, last = (np.searchsorted(hashes, own, side) for side in ("left", "right"))
+        at = [np.arange(i, j) for i, j in zip(first[last > first], last[last > first])]
+        if at:
+            found += zip(item[np.concatenate(at)].tolist(), start[np.concatenate(at)].tolist())
+    return sorted(found)
+
+
 def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, list[tuple]]]:
     """For each text: its number of words and the longest matches.
 
     The texts form a shard of training words with its own suffix array. Every
-    benchmark suffix is looked up by binary search; the run of training
+    benchmark suffix whose first window occurs in the shard, as the windows'
+    hashes tell, is looked up by binary search, so the time follows the texts and
+    their matches, not the size of the benchmark. The run of training
     suffixes that share its window gives all its places, where the match is
     followed to its end. A match that could start a word earlier is part of a
     longer one and is left to that.
@@ -83,20 +122,18 @@ def search(texts: list[bytes | None], queries: Queries) -> list[tuple[int, list[
     shortest = min((len(i) for i in queries.items), default=1)
     places, keys = _suffixes(shard, queries.window, min(shortest, queries.window))
     found: list[list[tuple]] = [[] for _ in texts]
-    for item_id, item in zip(queries.ids, queries.items):
-        size = min(queries.window, len(item))
-        data = item.astype(">u4").tobytes()
-        for start in range(len(item) - size + 1):
-            window = data[4 * start : 4 * (start + size)]
-            for at in range(*_range(keys, window)):
-                place = int(places[at])
-                if start and place and shard[place - 1] == item[start - 1]:
-                    continue
-                rest = min(len(item) - start, len(shard) - place)
-                differ = np.flatnonzero(shard[place : place + rest] != item[start : start + rest])
-                length = int(differ[0]) if len(differ) else rest
-                doc = int(np.searchsorted(first, place, "right")) - 1
-                found[doc].append((item_id, start, place - int(first[doc]), length))
+    for number_of, start in _present(shard, queries):
+        item_id, item = queries.ids[number_of], queries.items[number_of]
+        window = item[start : start + queries.window].astype(">u4").tobytes()
+        for at in range(*_range(keys, window)):
+            place = int(places[at])
+            if start and place and shard[place - 1] == item[start - 1]:
+                continue
+            rest = min(len(item) - start, len(shard) - place)
+            differ = np.flatnonzero(shard[place : place + rest] != item[start : start + rest])
+            length = int(differ[0]) if len(differ) else rest
+            doc = int(np.searchsorted(first, place, "right")) - 1
+            found[doc].append((item_id, start, place - int(first[doc]), length))
     return list(zip(counts, found))
 
 
