@@ -32,6 +32,13 @@ OTHER = set(
     "notices pagination popup promo promotion recommended related search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say what part of a page such an element is. Inside an article, a name
+#: with any other word, as in "share-price", may well be about the article's subject.
+PARTS = set(
+    "area article bar block bottom box btn button buttons column container content footer form group "
+    "header icon icons inline inner item items left line link links list main outer panel post posts "
+    "right section site slot story stories text top unit wrap wrapper".split()
+)
 #: Words that mark what readers wrote, which can be longer than the article.
 REPLIES = {"comment", "comments", "disqus", "respond"}
 #: A name with one of these tells what stands in or beside an element, as in "with-sidebar".
@@ -89,8 +96,9 @@ def _mark(tag: str, attributes: str, inside_article: bool) -> int:
         if name in ("class", "id", "role"):
             for part in value.split():
                 words = {w.lower() for w in _NAME_PART.findall(part)}
-                if not words & STATES:
-                    found = max(found, REPLY if words & REPLIES else NAMED if words & OTHER else 0)
+                if words & STATES or inside_article and words - OTHER - REPLIES - PARTS:
+                    continue
+                found = max(found, REPLY if words & REPLIES else NAMED if words & OTHER else 0)
     return found
 
 
@@ -111,6 +119,8 @@ def _tree(html: str) -> Node:
         text(match.start())
         at = position = match.end()
         closing, tag, attributes = match.group(1), (match.group(2) or "").lower(), match.group(3)
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in SILENT and not closing:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = position = end.end() if end else len(html)
@@ -216,6 +226,25 @@ def _belongs(node: Node, best: Node) -> bool:
     return node.has_blocks or free >= PASSAGE or node.score >= max(best.score / 5, 1)
 
 
+def _beside(node: Node, best: Node) -> bool:
+    """Whether a node next to an ``article`` or ``main`` element belongs to it.
+
+    ``main`` holds all of the text by definition, so only something much like it
+    does. An h1 is the headline of an article without one, else the site's name.
+    """
+    if best.tag == "main":
+        return not node.other and node.score >= max(best.score / 5, 1)
+    if node.tag != "h1":
+        return _belongs(node, best)
+    stack = [best]
+    while stack:
+        inner = stack.pop()
+        if inner.tag == "h1":
+            return False
+        stack.extend(p for p in inner.parts if isinstance(p, Node))
+    return not node.other
+
+
 def _widened(best: Node) -> Node:
     """The outermost element around ``best``, with all that isn't the article marked."""
     node = best
@@ -263,7 +292,7 @@ def main_text(html: str | None) -> str:
     Paragraphs give points for their length and commas to their ancestors,
     half as many at each step up, less for text inside links. The container
     with the most points is the article, widened to an enclosing ``article``
-    or ``main`` element; siblings with a fifth of its points belong to it.
+    or ``main`` element; titles and text beside it belong to it.
     Without such an element, everything around the container that reads as
     text belongs to it too: paragraphs, headings, lists, sections, elements
     that hold these, and passages of bare words, unless they are mostly links
@@ -291,7 +320,7 @@ def main_text(html: str | None) -> str:
         return "\n".join(out)
     siblings = [p for p in best.parent.parts if isinstance(p, Node)]
     for node in siblings:
-        if node is best or not node.other and node.score >= max(best.score / 5, 1):
+        if node is best or _beside(node, best):
             _blocks(node, out)
     return "\n".join(out)
 

@@ -101,3 +101,27 @@ def test_text_around_the_container():
         closing = f"<{tag}><h2>Last</h2><p>Short.</p></{tag}>"
         assert main_text(f"<div><{tag}>{body}</{tag}>{closing}</div>").endswith(f"{text}\nLast\nShort.")
     assert main_text(f"<div>Lead.{body}End.</div>") == "\n".join(["Lead.", *[text] * 10, "End."])
+
+
+# Made-up pages around one made-up article.
+_BODY = "".join(f"<p>Paragraph {i}, with some words, and a few more of them to read.</p>" for i in range(9))
+
+
+def test_text_inside_and_beside_an_article_stays():
+    icon = '<svg viewBox="0 0 1 1"/>'
+    assert main_text(f"<article>{icon}<p>First, there is this.</p>{_BODY}</article>").startswith("First")
+    for name in ("share-price", "search-and-rescue"):
+        page = f'<article>{_BODY}<section class="{name}"><p>Own section, with text.</p></section></article>'
+        assert main_text(page).endswith("Own section, with text.")
+    for name in ("share", "related-posts", "newsletter-signup", "share-buttons"):
+        page = f'<article>{_BODY}<section class="{name}"><p>Not part, of the text.</p></section></article>'
+        assert main_text(page).endswith("to read.")
+    second = "<article><p>A shorter report, on the same page, follows here.</p></article>"
+    page = f"<body><nav>Menu</nav><h1>Title</h1><p>The lead, before all.</p><article>{_BODY}</article>{second}</body>"
+    blocks = main_text(page).split("\n")
+    assert blocks[:2] == ["Title", "The lead, before all."] and blocks[-1].startswith("A shorter report")
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id long, html string, text int")
+    assert extract_text(none).count() == 0
