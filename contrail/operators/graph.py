@@ -84,7 +84,9 @@ def pagerank(
     that few rounds go into raising the total. CHAIN rounds run as one job.
     ``tol`` bounds the relative error of each rank: if the last round changed
     no rank by more than a share c, the rounds still to come add at most
-    c * largest rank / least possible rank. Returns (code, rank).
+    c * largest rank / least possible rank. Each round shrinks the summed change
+    by ``damping``; once only rounding is left, it shrinks no further, and the
+    ranks are as exact as doubles allow. Returns (code, rank).
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -100,6 +102,7 @@ def pagerank(
     rounds = _Rounds(_partitions(n))
     base = (1.0 - damping) / n
     state = nodes.select("code", F.lit(1.0 / n).alias("rank"))
+    moved_before = float("inf")
     while True:
         for _ in range(CHAIN):
             sent = steps.join(state.select(F.col("code").alias("src"), "rank"), "src")
@@ -108,14 +111,13 @@ def pagerank(
                 F.max(F.when(F.col("is_self"), F.col("rank"))).alias("before"),
             )
         state = rounds.keep(state)
-        change, largest, total = state.agg(
-            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")),
-            F.max("rank"),
-            F.sum("rank"),
+        moves = F.abs(F.col("rank") - F.col("before"))
+        change, moved, largest, total = state.agg(
+            F.max(moves / F.col("rank")), F.sum(moves), F.max("rank"), F.sum("rank")
         ).first()
-        # Rounding alone changes ranks by a few units in the last place.
-        if change * largest / base <= tol or change < 1e-15:
+        if change * largest / base <= tol or moved >= moved_before:
             break
+        moved_before = moved
     result = rounds.finish(state.select("code", (F.col("rank") / F.lit(total)).alias("rank")))
     steps.unpersist()
     return result

@@ -27,6 +27,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system Spark uses for it,
+    for readers and writers that don't know the cluster's default file system."""
+    location, store = _file_system(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     location, store = _file_system(spark, path)
     return store.exists(location) and store.getFileStatus(location).isDirectory()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import jobs
-from contrail.sources.sinks import PathConflictError, check_result_paths
+from contrail.sources.sinks import PathConflictError, check_result_paths, qualified_path
 from contrail.sources.tables import SchemaError
 from tests.conftest import duck, same_rows
 from tests.helpers import golden
@@ -129,3 +129,15 @@ def test_marts_read_files_of_different_layouts(spark, tmp_dir, wide_first):
     written = jobs.refresh_marts(spark, inputs, {n: f"{tmp_dir}/out/{n}" for n in jobs.MARTS})
     for name, mart in written.items():
         same_rows(mart.collect(), jobs.MARTS[name].build(tables).collect())
+
+
+def test_paths_follow_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    assert qualified_path(spark, "/some/folder") == "file:/some/folder"
+    settings.set("fs.defaultFS", "hdfs://localhost:9")
+    try:
+        assert qualified_path(spark, "/some/folder") == "hdfs://localhost:9/some/folder"
+        assert qualified_path(spark, "file:/some/folder") == "file:/some/folder"
+    finally:
+        settings.set("fs.defaultFS", before)
