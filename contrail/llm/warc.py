@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from contrail.sources.sinks import scratch_path
+from contrail.sources.sinks import qualified_path, scratch_path, stored
 
 #: A new archive starts after so many bytes.
 ARCHIVE_BYTES = 64 << 20
+#: A task reads about so many bytes of the archives back.
+READ_BYTES = 8 << 20
 #: Equal payloads from this size on are stored once.
 REVISIT_BYTES = 1000
 #: Captures in an index block, more if the directory would pass MAX_BLOCKS.
@@ -52,7 +54,7 @@ def _keys(urls: pa.Array) -> pa.Array:
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder, given as a path or URI."""
+    """The file system and path of a folder, given as a URI."""
     if urlparse(folder).scheme in ("", "file"):
         return fs.LocalFileSystem(), urlparse(folder).path
     return fs.FileSystem.from_uri(folder)
@@ -171,6 +173,7 @@ def write_archives(
     (the places sorted by URL key, in compressed blocks) and ``directory``
     (the first key of each block).
     """
+    folder = qualified_path(pages.sparkSession, folder)
     payload = F.coalesce(F.col(f"`{payload_col}`").cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col(f"`{id_col}`").alias("id"),
@@ -244,13 +247,15 @@ def read_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFra
 
     The directory (at most about MAX_BLOCKS keys) is broadcast. A binary search
     in it names the blocks that can hold a URL's key; each such block is read
-    once and searched in turn; then only the records found are read, file by
-    file in order of their place. Repeated URLs are looked up once.
+    once and searched in turn; then only the records found are read, in order of
+    their place, by as many tasks as their bytes need. Repeated URLs are looked
+    up once.
 
     Returns ``record_id``, ``record_type`` (response or revisit), ``refers_to``,
     ``payload_digest``, ``payload_bytes`` and ``payload`` (null for a revisit).
     """
     spark = urls.sparkSession
+    folder = qualified_path(spark, folder)
     order = ("first", "last", "file", "offset")
     directory = sorted(map(tuple, spark.read.parquet(f"{folder}/directory").select(*order, "length").collect()))
     blocks = spark.sparkContext.broadcast(directory)
@@ -293,7 +298,10 @@ def read_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFra
         .groupBy("block")
         .applyInArrow(search, _PLACE)
     )
-    return places.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, _CAPTURE)
+    places, _ = stored(places, "captures")
+    tasks = -(-(places.agg(F.sum("length")).first()[0] or 1) // READ_BYTES)
+    dealt = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return dealt.mapInArrow(read, _CAPTURE)
 
 
 def run_archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from contrail.llm import warc
 from contrail.llm.html import extract_text, main_text
 from contrail.llm.warc import read_captures, url_key, write_archives
 
@@ -65,6 +66,18 @@ def test_archives_return_every_page(spark):
     assert read_captures(pages, empty).count() == 0
 
 
+def test_captures_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 2000)
+    rows = [(i, f"http://a.example/{i}", f"{i} " + "text " * 300) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="contrail-warc-"), "archive")
+    write_archives(pages, folder)
+    found = read_captures(pages, folder).select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.record_id) for r in found) == list(range(200))
+    tasks = [r.task for r in found]
+    assert len(set(tasks)) > 4 and max(map(tasks.count, tasks)) < 100
+
+
 def test_title_beside_the_text():
     text = "A paragraph of the story, with commas, and enough words to count as text."
     body = f'<h1>Title</h1><div class="body"><p>{text}</p><p>{text}</p></div>'
