@@ -15,6 +15,10 @@ from contrail.llm.textbatch import BLANK_WORDS, by_size, hash_spans, split_words
 
 #: Words in an anchor, the part of a window that decides which task compares it.
 ANCHOR_WORDS = 12
+#: Anchors and windows found in at least HOT_ROWS places are dealt to several
+#: tasks, the HOT_KEYS most frequent of each at most. Any other one has less
+#: than a share of 1 / HOT_KEYS of all places.
+HOT_ROWS, HOT_KEYS = 5_000, 10_000
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = "anchor: long, start: int, length: int, again: boolean"
 _WINDOW = "anchor: long, place: int, window: long"
@@ -152,6 +156,21 @@ def _without_windows(texts: pa.Array, copies: pa.Array, starts: pa.Array, size:
     )
 
 
+def _with_counts(rows: DataFrame, by: list[str], places: DataFrame, weight: Column) -> DataFrame:
+    """``rows`` with ``n``, how many of them share the columns ``by``, and ``hot``.
+
+    A window function combines nothing before its shuffle, so the rows of a
+    frequent key would all meet in one task. Such keys are found first, by sums of
+    ``weight`` over ``places`` that each task combines for itself. Their rows are
+    ``hot`` and spread by all their columns; their ``n`` means nothing.
+    """
+    sums = places.groupBy(by).agg(F.sum(weight).alias("places")).where(F.col("places") >= HOT_ROWS)
+    hot = sums.orderBy(F.desc("places"), *by).limit(HOT_KEYS).select(*by, F.lit(True).alias("hot"))
+    lane = F.when(F.col("hot"), F.xxhash64(*rows.columns))
+    marked = rows.join(F.broadcast(hot), by, "left").withColumn("lane", lane)
+    return marked.withColumn("n", F.count("*").over(Window.partitionBy(*by, "lane")))
+
+
 def drop_repeated_spans(
     docs: DataFrame, min_words: int = 35, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -163,6 +182,7 @@ def drop_repeated_spans(
     them is compared with the rest. The windows of a text are cut into segments
     that share an anchor. Only segments whose anchor is found again are looked
     at closer: their windows are compared by a 64-bit hash beside the anchor's.
+    A passage that very many texts share is compared by several tasks.
 
     Returns ``docs`` with ``text_col`` as the remaining words joined by spaces,
     ``n_words`` (before) and ``n_removed``. Words are separated by ASCII
@@ -182,20 +202,25 @@ def drop_repeated_spans(
     cut = once.select(
         F.col(key).alias("key"), F.col(size).alias("size"), F.explode(_segment_column(body, min_words)).alias("s")
     ).select("key", "size", "s.*")
+    segment = F.struct("anchor", "start", "length", F.coalesce("hot", F.lit(False)).alias("hot"))
     shared = (
-        cut.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
-        .where("n > 1 or again")
+        _with_counts(cut, ["anchor"], cut, F.col("length"))
+        .where("hot or n > 1 or again")
         .groupBy(F.col("key").alias(key), F.col("size").alias(size))
-        .agg(F.collect_set(F.struct("anchor", "start", "length")).alias(found := unused(docs, "found")))
+        .agg(F.collect_set(segment).alias(found := unused(docs, "found")))
     )
-    windows = once.join(shared, same).select(
-        F.col(key).alias("key"),
-        F.col(size).alias("size"),
-        F.explode(_window_column(body, F.col(found), min_words)).alias("w"),
-    ).select("key", "size", "w.*")
+    near = once.join(shared, same)
+
+    def windows(rows: DataFrame, segments: Column) -> DataFrame:
+        every = F.explode(_window_column(body, segments, min_words)).alias("w")
+        return rows.select(F.col(key).alias("key"), F.col(size).alias("size"), every).select("key", "size", "w.*")
+
+    # Only a frequent anchor can have frequent windows.
+    hot = F.filter(found, lambda s: s["hot"])
+    frequent = windows(near.where(F.size(hot) > 0), hot)
     repeated = (
-        windows.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "window")))
-        .where("n > 1")
+        _with_counts(windows(near, F.col(found)), ["anchor", "window"], frequent, F.lit(1))
+        .where("hot or n > 1")
         .groupBy(F.col("key").alias(key), F.col("size").alias(size))
         .agg(F.collect_set("place").alias(starts := unused(docs, "starts")))
     )

@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
-from contrail.llm import decontaminate
+import pytest
+
+from contrail.llm import decontaminate, repeats
 from contrail.llm.decontaminate import drop_contaminated, find_benchmark_text
 from contrail.llm.lines import drop_common_lines
 from contrail.llm.repeats import drop_repeated_spans
@@ -12,7 +14,9 @@ from tests.llm.corpus import documents, frame
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def test_repeated_spans(spark):
+@pytest.mark.parametrize("hot_rows", [repeats.HOT_ROWS, 3])
+def test_repeated_spans(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(repeats, "HOT_ROWS", hot_rows)
     texts = [re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for r in documents()]
     seen = Counter(tuple(w[i : i + 35]) for w in texts for i in range(len(w) - 34))
     want = Counter()
