@@ -15,10 +15,9 @@ from contrail.llm.textbatch import BLANK_WORDS, by_size, hash_spans, split_words
 
 #: Words in an anchor, the part of a window that decides which task compares it.
 ANCHOR_WORDS = 12
-#: Anchors and windows found in at least HOT_ROWS places are dealt to several
-#: tasks, the HOT_KEYS most frequent of each at most. Any other one has less
-#: than a share of 1 / HOT_KEYS of all places.
-HOT_ROWS, HOT_KEYS = 5_000, 10_000
+#: An anchor or window with at least a share of 1 / HOT_KEYS of all places is dealt
+#: to several tasks. There are at most HOT_KEYS of them.
+HOT_KEYS = 10_000
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = "anchor: long, start: int, length: int, again: boolean"
 _WINDOW = "anchor: long, place: int, window: long"
@@ -164,8 +163,9 @@ def _with_counts(rows: DataFrame, by: list[str], places: DataFrame, weight: Colu
     ``weight`` over ``places`` that each task combines for itself. Their rows are
     ``hot`` and spread by all their columns; their ``n`` means nothing.
     """
-    sums = places.groupBy(by).agg(F.sum(weight).alias("places")).where(F.col("places") >= HOT_ROWS)
-    hot = sums.orderBy(F.desc("places"), *by).limit(HOT_KEYS).select(*by, F.lit(True).alias("hot"))
+    sums = places.groupBy(by).agg(F.sum(weight).alias("places"))
+    least = sums.agg(F.sum("places") / HOT_KEYS).scalar()
+    hot = sums.where((F.col("places") > 1) & (F.col("places") >= least)).select(*by, F.lit(True).alias("hot"))
     lane = F.when(F.col("hot"), F.xxhash64(*rows.columns))
     marked = rows.join(F.broadcast(hot), by, "left").withColumn("lane", lane)
     return marked.withColumn("n", F.count("*").over(Window.partitionBy(*by, "lane")))

@@ -14,9 +14,9 @@ from tests.llm.corpus import documents, frame
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-@pytest.mark.parametrize("hot_rows", [repeats.HOT_ROWS, 3])
-def test_repeated_spans(spark, monkeypatch, hot_rows):
-    monkeypatch.setattr(repeats, "HOT_ROWS", hot_rows)
+@pytest.mark.parametrize("hot_keys", [repeats.HOT_KEYS, 20, 1])
+def test_repeated_spans(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(repeats, "HOT_KEYS", hot_keys)
     texts = [re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for r in documents()]
     seen = Counter(tuple(w[i : i + 35]) for w in texts for i in range(len(w) - 34))
     want = Counter()
