@@ -28,6 +28,7 @@ from pyspark.sql.types import DoubleType
 from contrail.functions.measures import (
     OUTCOME_COLUMNS,
     is_one,
+    not_one,
     outcome_finish,
     outcome_measures,
     outcome_merge,
@@ -36,6 +37,7 @@ from contrail.functions.measures import (
 from contrail.operators.joins import lookup
 from contrail.operators.ranking import top_k
 from contrail.plans.marts import airline_summary, flight_details, top_aircraft, top_aircraft_order
+from contrail.plans.planning import flight_date
 from contrail.schemas import FLIGHTS_SCHEMA
 from contrail.sources.sinks import (
     check_result_paths,
@@ -252,6 +254,66 @@ def streaming_daily_counts_dedup(
     return _written(spark, result_path, spark.createDataFrame([], daily.schema))
 
 
+def _overdue(flown: DataFrame, limit: int) -> DataFrame:
+    """The gaps of more than ``limit`` days between the ``dates`` of each aircraft,
+    and from its last one to the latest date of all."""
+    latest = flown.agg(F.max(F.array_max("dates"))).first()[0]
+    ordered = flown.select("tail_number", F.array_sort("dates").alias("dates"))
+    following = F.concat(F.slice("dates", 2, F.size("dates")), F.array(F.lit(None).cast("date")))
+    gaps = ordered.select(
+        "tail_number",
+        F.inline(F.arrays_zip(F.col("dates").alias("last_flight"), following.alias("next_flight"))),
+    )
+    until = F.coalesce("next_flight", F.lit(latest).cast("date"))
+    return gaps.withColumn("days", F.date_diff(until, "last_flight")).where(F.col("days") > limit)
+
+
+def streaming_overdue_aircraft(
+    spark: SparkSession,
+    source_dir: str,
+    result_path: str,
+    checkpoint: str,
+    limit: int = 7,
+    pattern: str = "*.parquet",
+    available_now: bool = True,
+) -> DataFrame | StreamingQuery:
+    """Alerts for aircraft that haven't flown for more than ``limit`` days.
+
+    The state store keeps the dates on which each aircraft flew, each once, so
+    repeated rows, late rows and restarts change nothing. After every batch the
+    alerts replace the result folder: an aircraft appears as soon as the latest
+    date of the fleet is more than ``limit`` days past its own, with an open
+    ``next_flight``. Its next flight closes the gap; a late row that falls into
+    a gap shortens, splits or removes it.
+
+    Tail numbers count without outer blanks and in upper case. Cancelled flights,
+    and those without a tail number or a real date, are ignored. Returns
+    ``tail_number``, ``last_flight``, ``next_flight`` and ``days``.
+    """
+    check_result_paths([result_path, checkpoint], [source_dir])
+    flown = (
+        flights_stream(spark, source_dir, pattern)
+        .where(not_one("cancelled"))
+        .select(F.upper(F.trim("tail_number")).alias("tail_number"), flight_date().alias("date"))
+        .where("tail_number <> '' and date is not null")
+        .groupBy("tail_number")
+        .agg(F.collect_set("date").alias("dates"))
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_overwrite(_overdue(batch, limit), result_path)
+        batch.unpersist()
+
+    query = _start(
+        flown.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now
+    )
+    if query is not None:
+        return query
+    none = "tail_number string, last_flight date, next_flight date, days int"
+    return _written(spark, result_path, spark.createDataFrame([], none))
+
+
 def streaming_flight_details(
     spark: SparkSession,
     source_dir: str,
@@ -371,6 +433,15 @@ def run_streaming_daily_counts_dedup(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def run_streaming_overdue_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = DataFolder(spark, data_dir)
+    source, pattern = _flights_source(folder)
+    root = scratch_path(spark, "streaming_overdue_aircraft")
+    return streaming_overdue_aircraft(
+        spark, source, f"{root}/result", f"{root}/checkpoint", pattern=pattern
+    )
+
+
 def run_streaming_flight_details(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     source, pattern = _flights_source(folder)
@@ -406,3 +477,22 @@ FROM (SELECT DISTINCT * FROM flights) f
 WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
 GROUP BY year, month, day
 """
+
+STREAMING_OVERDUE_AIRCRAFT_SQL = """
+WITH flown AS (
+  SELECT DISTINCT upper(trim(tail_number, ' ')) AS tail_number,
+         try_cast(concat_ws('-', year, month, day) AS DATE) AS last_flight
+  FROM flights
+  WHERE cancelled IS DISTINCT FROM 1 AND trim(tail_number, ' ') <> ''
+    AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+    AND try_cast(concat_ws('-', year, month, day) AS DATE) IS NOT NULL
+), gaps AS (
+  SELECT *, lead(last_flight) OVER (PARTITION BY tail_number ORDER BY last_flight) AS next_flight,
+         max(last_flight) OVER () AS latest
+  FROM flown
+)
+SELECT tail_number, last_flight, next_flight,
+       (coalesce(next_flight, latest) - last_flight)::INTEGER AS days
+FROM gaps
+WHERE coalesce(next_flight, latest) - last_flight > 7
+"""

@@ -10,7 +10,7 @@ from contrail.plans import marts, traffic
 from contrail.plans.quality import dedupe_flights
 from contrail.sources.tables import DataFolder, read_flights
 from contrail.streaming import jobs as streaming
-from tests.conftest import same_rows
+from tests.conftest import duck, same_rows
 from tests.helpers import flights_df
 
 
@@ -213,3 +213,34 @@ def test_rows_that_differ_in_which_column_is_null_stay_apart(spark, tmp_dir):
         spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
     )
     assert [r["flights"] for r in got.collect()] == [2]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_overdue_aircraft_match_sql_in_any_order_of_arrival(spark, data_root, tmp_dir, scale):
+    folder = f"{data_root}/{scale}"
+    flights = DataFolder(spark, folder).flights()
+    land, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    late = F.pmod(F.col("day"), F.lit(3)) == 0
+    _land(flights.where(~late), land, 2)
+    streaming.streaming_overdue_aircraft(spark, land, out, ck)
+    _drop_last_commit(ck)  # as if the job stopped before recording its last batch
+    _land(flights.where(late | late.isNull()), land, 2)
+    _land(flights.where(late), land, 1)
+    got = streaming.streaming_overdue_aircraft(spark, land, out, ck)
+    same_rows(got.collect(), duck(folder, streaming.STREAMING_OVERDUE_AIRCRAFT_SQL))
+
+
+def test_overdue_alert_is_raised_corrected_and_withdrawn(spark, tmp_dir):
+    land, out, ck = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+
+    def after(*days):
+        rows = [dict(year=2025, month=1, day=d, tail_number=t, cancelled=c) for t, d, c in days]
+        _land(flights_df(spark, rows), land, 1)
+        found = streaming.streaming_overdue_aircraft(spark, land, out, ck).collect()
+        return {(r.tail_number, r.last_flight.day, r.next_flight and r.next_flight.day, r.days) for r in found}
+
+    assert after(("N1", 1, 0), ("N2", 8, 0), ("N1", 8, 1)) == set()
+    assert after(("N2", 12, 0), (" ", 30, 0), (None, 30, 0)) == {("N1", 1, None, 11)}
+    assert after((" n1 ", 20, 0)) == {("N1", 1, 20, 19), ("N2", 12, None, 8)}
+    assert after(("N1", 10, 0)) == {("N1", 1, 10, 9), ("N1", 10, 20, 10), ("N2", 12, None, 8)}
+    assert after(("N1", 5, 0), ("N1", 13, 0), ("N2", 19, 0)) == set()
