@@ -85,6 +85,8 @@ def steady_periods(values: list[float], min_size: int) -> list[int]:
     all values together have fewer.
     """
     n = len(values)
+    if n < 2 * min_size:
+        return [0]
     spread = float(np.abs(np.asarray(values) - np.median(values)).sum())
     penalty = 2 * math.log(n) * spread / n
     near = 1e-12 * spread  # costs closer than this differ by rounding only
@@ -141,24 +143,25 @@ def route_delay_levels(flights: DataFrame, min_days: int = 14) -> DataFrame:
         .agg(F.avg("arrival_delay").alias("delay"))
     )
 
-    def divide(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("date", ignore_index=True)
-        starts = steady_periods(days["delay"].tolist(), min_days)
-        parts = [days[a:b] for a, b in zip(starts, [*starts[1:], len(days)])]
-        return pd.DataFrame(
-            {
-                **{name: [days[name][0]] * len(parts) for name in route},
-                "first_date": [p["date"].iloc[0] for p in parts],
-                "last_date": [p["date"].iloc[-1] for p in parts],
-                "days": [len(p) for p in parts],
-                "typical_delay": [p["delay"].median() for p in parts],
-            }
-        )
-
-    return daily.groupBy(*route).applyInPandas(
-        divide,
-        "origin_airport string, destination_airport string, first_date date, last_date date, "
-        "days long, typical_delay double",
+    def divide(delays: pd.Series) -> pd.Series:
+        return delays.map(lambda values: steady_periods(values.tolist(), min_days))
+
+    series = daily.groupBy(*route).agg(F.array_sort(F.collect_list(F.struct("date", "delay"))).alias("series"))
+    starts = F.pandas_udf(divide, "array<int>")("series.delay")
+    ends = F.concat(F.slice("starts", 2, F.size("starts")), F.array(F.size("series")))
+    periods = (
+        series.withColumn("starts", starts)
+        .select(*route, "series", F.inline(F.arrays_zip(F.col("starts").alias("start"), ends.alias("end"))))
+        .select(*route, F.slice("series", F.col("start") + 1, F.col("end") - F.col("start")).alias("part"))
+        .select("*", F.array_sort("part.delay").alias("delays"), F.size("part").alias("n"))
+    )
+    middle = [F.get("delays", F.floor((F.col("n") - i) / 2).cast("int")) for i in (0, 1)]
+    return periods.select(
+        *route,
+        F.get("part", F.lit(0))["date"].alias("first_date"),
+        F.element_at("part", -1)["date"].alias("last_date"),
+        F.col("n").cast("long").alias("days"),
+        ((middle[0] + middle[1]) / 2).alias("typical_delay"),
     )
 
 
