@@ -159,6 +159,147 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return result
 
 
+def _best_moves(nodes: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """For every node the group whose modularity gains most if it moves there.
+
+    Adds to ``nodes`` (code, label, degree, loop) the weight ``inside`` of its
+    links within its own group, its ``goal`` (NULL if no move gains) and ``gain``.
+    """
+    sizes = nodes.groupBy(F.col("label").alias("near")).agg(F.sum("degree").alias("size"))
+    towards = (
+        links.join(nodes.select(F.col("code").alias("dst"), F.col("label").alias("near")), "dst")
+        .groupBy(F.col("src").alias("code"), "near")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    stays = F.col("near") == F.col("label")
+    others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
+    score = F.col("weight") - F.col("degree").cast("double") * others / F.lit(float(total))
+    best = F.max(F.struct(score.alias("score"), "near"))
+    own = F.max(F.when(stays, F.struct(score.alias("score"), "weight")))
+    gain = F.col("best.score") - F.col("own.score")
+    return (
+        towards.join(nodes, "code")
+        .join(sizes, "near")
+        .groupBy("code", "label", "degree", "loop")
+        .agg(best.alias("best"), own.alias("own"))
+        .select(
+            "code", "label", "degree", "loop",
+            F.col("own.weight").alias("inside"),
+            F.when(gain > 0, F.col("best.near")).alias("goal"),
+            gain.alias("gain"),
+        )
+    )
+
+
+def _modularity(nodes: DataFrame, total: int) -> tuple[int, str | None]:
+    """Modularity times ``total`` squared, as an exact whole number, and the node
+    whose move gains most."""
+    groups = nodes.groupBy("label").agg(
+        F.sum(F.col("inside") + F.col("loop")).alias("inside"),
+        F.sum("degree").cast("decimal(18,0)").alias("size"),
+        F.max(F.when(F.col("goal").isNotNull(), F.struct("gain", "code"))).alias("first"),
+    )
+    inside, squares, first = groups.agg(
+        F.sum("inside"), F.sum(F.col("size") * F.col("size")), F.max("first")
+    ).first()
+    return inside * total - int(squares), first and first["code"]
+
+
+def communities(nodes: DataFrame, edges: DataFrame, tol: float = 1e-3) -> DataFrame:
+    """Groups of nodes with more weight between them than their totals explain.
+
+    ``nodes`` has a column ``code``; ``edges`` (src, dst, weight) count in both
+    directions, those from a node to itself not at all. Every node starts alone.
+    In a round, a share of the nodes move to the neighbouring group that gains
+    most. Moves made at once can spoil each other, so a round that lowers the
+    modularity is undone and repeated with a smaller share; the node that gains
+    most always moves. Once a round gains less than a share ``tol``, the groups
+    become the nodes of a smaller network, until none of them join. The result is
+    never worse than the connected parts of the network. Weights are whole
+    numbers and nodes are picked by a hash, so the order of rows has no effect.
+
+    Returns (code, community, community_size), named by the smallest code.
+    """
+    spark = edges.sparkSession
+    made = []
+
+    def keep(df: DataFrame, partitions: int) -> DataFrame:
+        table, path = stored(df.coalesce(partitions), "groups")
+        made.append(path)
+        return table
+
+    apart = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("weight").cast("long"))
+    # A link without weight to itself lets every node compare staying with moving.
+    alone = nodes.select(F.col("code").alias("src"), F.col("code").alias("dst"), F.lit(0).cast("long").alias("weight"))
+    both = apart.unionByName(apart.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    links = both.unionByName(alone).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    links = keep(links, _partitions(links.count()))
+    state = links.groupBy(F.col("src").alias("code")).agg(F.sum("weight").alias("degree")).select(
+        "code", F.col("code").alias("label"), "degree", F.lit(0).cast("long").alias("loop")
+    )
+    n, total = state.agg(F.count(F.lit(1)), F.sum("degree")).first()
+    parts = _partitions(n)
+    members = state.select("code", F.col("code").alias("label"))
+    turn = 0
+    while total:
+        share, value, settled = 0.5, None, None
+        while True:
+            tried = keep(_best_moves(state, links, total), parts)
+            now, first = _modularity(tried, total)
+            if value is None or now > value:
+                small = value is not None and now - value < tol * abs(now)
+                settled, value, mover = tried, now, first
+                share = min(0.5, share * 2)
+                if mover is None or small:
+                    break
+            elif share < 1e-9:
+                break
+            else:
+                share /= 4
+            turn += 1
+            picked = F.pmod(F.xxhash64("code", F.lit(turn)), F.lit(1 << 30)) < int(share * (1 << 30))
+            moves = F.col("goal").isNotNull() & (picked | (F.col("code") == mover))
+            state = settled.select(
+                "code", F.when(moves, F.col("goal")).otherwise(F.col("label")).alias("label"), "degree", "loop"
+            )
+        joined = settled.select(F.col("code").alias("label"), F.col("label").alias("group"))
+        if joined.where("label != group").isEmpty():
+            break
+        members = keep(members.join(joined, "label").select("code", F.col("group").alias("label")), parts)
+        links = keep(_between(links, joined), parts)
+        state = settled.groupBy(F.col("label").alias("code")).agg(
+            F.sum("degree").alias("degree"), F.sum(F.col("inside") + F.col("loop")).alias("loop")
+        ).select("code", F.col("code").alias("label"), "degree", "loop")
+    if total and not links.where("src != dst").isEmpty():
+        joined = connected_components(links.select(F.col("src").alias("code")), links).select(
+            F.col("code").alias("label"), F.col("component").alias("group")
+        )
+        whole = settled.drop("label").join(joined.withColumnRenamed("label", "code"), "code")
+        sizes = whole.groupBy("group").agg(F.sum("degree").cast("decimal(18,0)").alias("size"))
+        # Nothing links two parts, so all of the weight lies inside one.
+        if total * total - int(sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0]) > value:
+            members = members.join(joined, "label").select("code", F.col("group").alias("label"))
+    groups = members.groupBy("label").agg(
+        F.min("code").alias("community"), F.count(F.lit(1)).alias("community_size")
+    )
+    result, _ = stored(members.join(groups, "label").select("code", "community", "community_size"), "communities")
+    for path in made:
+        remove_scratch(spark, path)
+    return result
+
+
+def _between(links: DataFrame, joined: DataFrame) -> DataFrame:
+    """``links`` with nodes replaced by their groups; weight inside a group is left out."""
+    src, dst = (joined.select(F.col("label").alias(c), F.col("group").alias(f"{c}_group")) for c in ("src", "dst"))
+    weight = F.when(F.col("src_group") != F.col("dst_group"), F.col("weight")).otherwise(0)
+    return (
+        links.join(src, "src")
+        .join(dst, "dst")
+        .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
+        .agg(F.sum(weight).alias("weight"))
+    )
+
+
 def _relax(edges: DataFrame, source: str, length: str | None) -> DataFrame:
     """Shortest (length, edge count) from ``source``; unit lengths when
     ``length`` is None. Returns (code, dist, legs)."""

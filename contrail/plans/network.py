@@ -109,6 +109,15 @@ def shortest_distance_from_hub(flights: DataFrame, source: str | None = None) ->
     return _with_routes(flights, run)
 
 
+def airport_communities(flights: DataFrame) -> DataFrame:
+    """Airports grouped so that many more flights stay within a group than the
+    airports' traffic alone explains: ``code``, ``community`` (its smallest
+    code) and ``community_size``."""
+    return _with_routes(
+        flights, lambda routes: graph.communities(route_nodes(routes), route_edges(routes))
+    )
+
+
 def critical_airports(flights: DataFrame) -> DataFrame:
     """What the closure of each airport does to the airports connected with it.
 
@@ -186,3 +195,7 @@ def run_shortest_distance_from_hub(spark, data_dir):
 
 def run_critical_airports(spark, data_dir):
     return critical_airports(DataFolder(spark, data_dir).flights())
+
+
+def run_airport_communities(spark, data_dir):
+    return airport_communities(DataFolder(spark, data_dir).flights())
