@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.measures import is_one
 from contrail.operators.ranking import top_k
+from contrail.sources.sinks import remove_scratch, stored
 from contrail.sources.tables import DataFolder
 
 _CATEGORICAL = ["airline", "origin_airport", "destination_airport", "month", "day_of_week", "hour"]
@@ -101,9 +102,20 @@ def _balanced(df: DataFrame) -> DataFrame:
 def train_cancellation_model(
     flights: DataFrame, reg: float = 0.01, max_iter: int = 50
 ) -> PipelineModel:
-    """Fit the class-balanced logistic-regression cancellation model."""
-    data = _balanced(cancellation_features(flights).fillna(0.0, ["distance_miles"]))
-    return _cancellation_pipeline(reg, max_iter).fit(data)
+    """Fit the class-balanced logistic-regression cancellation model.
+
+    Training passes over its input several times, so the few columns it needs are
+    stored first. Files too few to keep all cores busy are spread over more tasks.
+    """
+    spark = flights.sparkSession
+    features = cancellation_features(flights).select(*_CATEGORICAL, "distance_miles", "label")
+    cores = spark.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() < cores:
+        features = features.repartition(cores)
+    data, path = stored(features.fillna(0.0, ["distance_miles"]), "features")
+    model = _cancellation_pipeline(reg, max_iter).fit(_balanced(data))
+    remove_scratch(spark, path)
+    return model
 
 
 def score_cancellations(model: PipelineModel, flights: DataFrame) -> DataFrame:
