@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.measures import is_one
 from contrail.functions.stats import haversine_miles
+from contrail.operators.distinct import distinct_rows, split_copies
 from contrail.schemas import DELAY_CAUSES, FLIGHT_COLUMNS, REASON_COLUMNS
 from contrail.sources.tables import DataFolder
 
@@ -100,8 +101,11 @@ _RECORD_COLUMNS = [
 
 def repeated_flight_rows(flights: DataFrame) -> DataFrame:
     """Groups of two or more identical flight rows, with their size."""
+    rows = flights.select(*FLIGHT_COLUMNS)
+    _, others = split_copies(rows)
     return (
-        flights.groupBy(*FLIGHT_COLUMNS)
+        (rows.where(F.lit(False)) if others is None else others)
+        .groupBy(*FLIGHT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*_RECORD_COLUMNS, "copies")
@@ -110,7 +114,7 @@ def repeated_flight_rows(flights: DataFrame) -> DataFrame:
 
 def dedupe_flights(flights: DataFrame) -> DataFrame:
     """Each distinct full flight row once (NULL equals NULL, text exact)."""
-    return flights.select(*FLIGHT_COLUMNS).dropDuplicates()
+    return distinct_rows(flights.select(*FLIGHT_COLUMNS))
 
 
 def _real_date(y: Column, m: Column, d: Column) -> Column:
