@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.measures import is_one
+from contrail.operators.distinct import distinct_rows
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import DataFolder
 
@@ -31,7 +32,7 @@ def clock_minutes(c: str) -> Column:
 
 
 def _distinct_flights(flights: DataFrame) -> DataFrame:
-    return flights.select(*FLIGHT_COLUMNS).dropDuplicates()
+    return distinct_rows(flights.select(*FLIGHT_COLUMNS))
 
 
 def airport_peak_hour(flights: DataFrame) -> DataFrame:

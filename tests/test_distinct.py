@@ -3,7 +3,7 @@
 import pytest
 
 from contrail.operators import distinct
-from contrail.plans import quality
+from contrail.plans import planning, quality
 from contrail.schemas import FLIGHTS_SCHEMA
 from contrail.sources.tables import read_flights
 
@@ -43,6 +43,7 @@ def test_rows_without_copies_are_kept(spark):
     "job",
     [
         quality.dedupe_flights,
+        planning.airport_peak_hour,
     ],
 )
 def test_whole_flights_are_not_shuffled(spark, tmp_dir, job):
