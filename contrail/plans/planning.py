@@ -100,15 +100,14 @@ def missed_connections(flights: DataFrame, transfer: int = 30, wait: int = 180)
 
     Flights alike in all that matters here are counted together, and a pair of
     such groups adds the product of their counts. Departures are matched by the
-    hour, so a hub's day is spread over its hours.
+    hour, so a hub's day is spread over its hours. A flight that can't be part of a
+    kept connection has no actual time, which keeps the matched rows narrow.
     """
     if not 0 <= transfer <= wait:
         raise ValueError("transfer must be between 0 and wait")
     legs = _distinct_flights(flights).select(
         "airline",
-        "year",
-        "month",
-        "day",
+        F.concat("year", F.lit("-"), "month", F.lit("-"), "day").alias("date"),
         "origin_airport",
         "destination_airport",
         clock_minutes("scheduled_departure").alias("leaves"),
@@ -118,16 +117,16 @@ def missed_connections(flights: DataFrame, transfer: int = 30, wait: int = 180)
         is_one("cancelled").alias("cancelled"),
         is_one("diverted").alias("diverted"),
     )
-    key = ["airline", "year", "month", "day", "code", "hour"]
+    key = ["airline", "date", "code", "hour"]
+    arrived = ~F.col("cancelled") & ~F.col("diverted")
     arrivals = (
         legs.where(F.col("lands") > F.col("leaves"))
         .groupBy(
-            *key[:4],
+            *key[:2],
             F.col("destination_airport").alias("code"),
             F.col("origin_airport").alias("came_from"),
             "lands",
-            (F.col("lands") + F.col("arrival_delay")).alias("landed"),
-            (F.col("cancelled") | F.col("diverted")).alias("lost_in"),
+            F.when(arrived, F.col("lands") + F.col("arrival_delay")).alias("landed"),
         )
         .agg(F.count(F.lit(1)).alias("n_in"))
         .withColumn(
@@ -141,18 +140,18 @@ def missed_connections(flights: DataFrame, transfer: int = 30, wait: int = 180)
     )
     departures = (
         legs.groupBy(
-            *key[:4],
+            *key[:2],
             F.col("origin_airport").alias("code"),
             F.col("destination_airport").alias("goes_to"),
             "leaves",
-            (F.col("leaves") + F.col("departure_delay")).alias("left"),
-            F.col("cancelled").alias("lost_out"),
+            F.when(~F.col("cancelled"), F.col("leaves") + F.col("departure_delay")).alias("left"),
         )
         .agg(F.count(F.lit(1)).alias("n_out"))
         .withColumn("hour", F.floor(F.col("leaves") / 60))
     )
     pairs = F.col("n_in") * F.col("n_out")
-    breaks = F.col("lost_in") | F.col("lost_out") | (F.col("left") - F.col("landed") < transfer)
+    lost = F.col("landed").isNull() | F.col("left").isNull()
+    breaks = lost | (F.col("left") - F.col("landed") < transfer)
     return (
         arrivals.join(departures, key)
         .where(

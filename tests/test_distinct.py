@@ -43,6 +43,7 @@ def test_rows_without_copies_are_kept(spark):
     "job",
     [
         quality.dedupe_flights,
+        planning.missed_connections,
         planning.airport_peak_hour,
         planning.maintenance_checks_due,
     ],
