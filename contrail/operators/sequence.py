@@ -5,10 +5,10 @@ A plain ``lag`` over ``Window.partitionBy(group)`` sends every row of a
 group to one task. Here rows are ordered by ``(bucket, *order)`` within a
 group in two window passes: the first orders rows within each
 (group, bucket); the second orders only the first and last row of every
-bucket across the group, while all other rows stay partitioned by bucket.
+bucket across the group, while all other rows stay where they are.
 The first row of a bucket then takes the last row of the bucket before it.
-A hot group is spread over as many tasks as it has buckets, and the plan
-is one pipeline with no self-join.
+A hot group is spread over as many tasks as it has buckets, and there is no
+self-join. The more rows a bucket has, the fewer are moved twice.
 """
 
 from __future__ import annotations
@@ -41,11 +41,11 @@ def with_previous(
         F.lead(F.lit(1)).over(within).isNull().alias("_is_last"),
     )
     is_head = F.col("_prev_in_bucket").isNull()
-    lane = F.when(is_head | F.col("_is_last"), F.lit(None).cast(df.schema[bucket].dataType)).otherwise(
-        F.col(bucket)
-    )
-    across = Window.partitionBy(*group, lane).orderBy(bucket, "_is_last")
-    return first_pass.select(
+    is_edge = is_head | F.col("_is_last")
+    across = Window.partitionBy(*group).orderBy(bucket, "_is_last")
+    edges = first_pass.where(is_edge).select(
         *cols,
         F.when(is_head, F.lag(row).over(across)).otherwise(F.col("_prev_in_bucket")).alias(name),
     )
+    inner = first_pass.where(~is_edge).select(*cols, F.col("_prev_in_bucket").alias(name))
+    return edges.union(inner)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.measures import not_one
+from contrail.operators.distinct import distinct_rows
 from contrail.operators.sequence import with_previous
 from contrail.plans.network import busiest_origin, route_counts
 from contrail.plans.planning import clock_minutes, flight_date
@@ -14,6 +15,7 @@ from contrail.sources.sinks import remove_scratch, stored
 from contrail.sources.tables import DataFolder
 
 _DAY = 1440
+_FOUR_WEEKS = 28 * _DAY
 
 
 def _landing_minutes() -> Column:
@@ -96,8 +98,7 @@ def _movements(flights: DataFrame) -> DataFrame:
     """Actual departures and landings of each aircraft, in minutes since 1970."""
     midnight = F.unix_date("date").cast("long") * _DAY
     flown = (
-        flights.select(*FLIGHT_COLUMNS)
-        .dropDuplicates()
+        distinct_rows(flights.select(*FLIGHT_COLUMNS))
         .withColumn("date", flight_date())
         .withColumn("tail", F.upper(F.trim("tail_number")))
         .where(F.col("date").isNotNull() & (F.col("tail") != "") & not_one("cancelled"))
@@ -123,15 +124,15 @@ def aircraft_on_ground(flights: DataFrame) -> DataFrame:
     count, a diverted flight has no landing, and a movement with an unknown delay
     is left out. Within a minute landings come before departures.
 
-    An aircraft's movements are ordered day by day, and an airport's changes are
-    added up day by day, starting from the total of the days before, so that
-    neither a busy aircraft nor a hub has to fit in one task.
+    An aircraft's movements are ordered in spans of four weeks, and an airport's
+    changes are added up day by day, starting from the total of the days before,
+    so that neither a busy aircraft nor a hub has to fit in one task.
 
     Returns ``code``, ``date``, ``time`` (hhmm) and ``aircraft`` from then on.
     """
-    moves = _movements(flights).withColumn("day", F.floor(F.col("minute") / _DAY))
+    moves = _movements(flights).withColumn("span", F.floor(F.col("minute") / _FOUR_WEEKS))
     ordered = with_previous(
-        moves, ["tail"], "day", ["minute", "departs", "code"], ["departs", "code", "minute"]
+        moves, ["tail"], "span", ["minute", "departs", "code"], ["departs", "code", "minute"]
     )
     stays = ordered.where(
         "departs = 1 and prev.departs = 0 and prev.code = code and prev.minute < minute"
