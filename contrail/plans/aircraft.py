@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.measures import not_one
+from contrail.operators.distinct import distinct_rows
 from contrail.operators.sequence import with_previous
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.tables import DataFolder
@@ -79,7 +80,7 @@ def _operated_legs(flights: DataFrame) -> DataFrame:
 def daily_legs(flights: DataFrame) -> DataFrame:
     """Operated legs with a tail, a full date, both airports and a scheduled
     departure; exact copies once."""
-    return _operated_legs(flights).select(*FLIGHT_COLUMNS).dropDuplicates()
+    return distinct_rows(_operated_legs(flights).select(*FLIGHT_COLUMNS))
 
 
 def aircraft_rotation_breaks(flights: DataFrame) -> DataFrame:
@@ -169,7 +170,8 @@ def delay_propagation_by_airport(flights: DataFrame, late_minutes: float = 15) -
 def aircraft_daily_chains(flights: DataFrame) -> DataFrame:
     """Per tail and day: legs flown, the ordered airport itinerary (first
     origin, then each destination) and the number of rotation breaks."""
-    legs = daily_legs(flights).select(*_DAY, *_LEG_ORDER)
+    # Dealt by aircraft and day first: lists gathered before would be sorted and moved again.
+    legs = daily_legs(flights).select(*_DAY, *_LEG_ORDER).repartition(*_DAY)
     grouped = legs.groupBy(*_DAY).agg(
         F.count(F.lit(1)).alias("legs"),
         F.array_sort(

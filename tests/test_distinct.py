@@ -3,7 +3,7 @@
 import pytest
 
 from contrail.operators import distinct
-from contrail.plans import planning, quality, timetable
+from contrail.plans import aircraft, planning, quality, timetable
 from contrail.schemas import FLIGHTS_SCHEMA
 from contrail.sources.tables import read_flights
 
@@ -47,6 +47,7 @@ def test_rows_without_copies_are_kept(spark):
         planning.airport_peak_hour,
         planning.maintenance_checks_due,
         timetable.aircraft_on_ground,
+        aircraft.aircraft_daily_chains,
     ],
 )
 def test_whole_flights_are_not_shuffled(spark, tmp_dir, job):
