@@ -104,15 +104,19 @@ def train_cancellation_model(
 ) -> PipelineModel:
     """Fit the class-balanced logistic-regression cancellation model.
 
-    Training passes over its input several times, so the few columns it needs are
-    stored first. Files too few to keep all cores busy are spread over more tasks.
+    Files too few to keep all cores busy are spread over more tasks; as training
+    passes over its input several times, the few columns it needs are then stored.
+    Larger tables are read as they are: the stored columns are so small that
+    Spark would read many more flights into each task.
     """
     spark = flights.sparkSession
     features = cancellation_features(flights).select(*_CATEGORICAL, "distance_miles", "label")
     cores = spark.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < cores:
-        features = features.repartition(cores)
-    data, path = stored(features.fillna(0.0, ["distance_miles"]), "features")
+    spread = features.rdd.getNumPartitions() >= cores
+    features = features.fillna(0.0, ["distance_miles"])
+    if spread:
+        return _cancellation_pipeline(reg, max_iter).fit(_balanced(features))
+    data, path = stored(features.repartition(cores), "features")
     model = _cancellation_pipeline(reg, max_iter).fit(_balanced(data))
     remove_scratch(spark, path)
     return model

@@ -3,7 +3,7 @@
 import pytest
 
 from contrail.operators import distinct
-from contrail.plans import aircraft, planning, quality, timetable
+from contrail.plans import aircraft, models, planning, quality, timetable
 from contrail.schemas import FLIGHTS_SCHEMA
 from contrail.sources.tables import read_flights
 
@@ -55,3 +55,9 @@ def test_whole_flights_are_not_shuffled(spark, tmp_dir, job):
     plan = job(read_flights(spark, tmp_dir))._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert not [line for line in dealt if "weather_delay" in line]
+
+
+def test_training_keeps_the_parts_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(models, "stored", lambda *_: pytest.fail("flights were packed into fewer parts"))
+    many = _flights(spark).repartition(spark.sparkContext.defaultParallelism + 1)
+    assert models.train_cancellation_model(many, max_iter=1).stages
