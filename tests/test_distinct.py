@@ -3,8 +3,8 @@
 import pytest
 
 from contrail.operators import distinct
-from contrail.plans import aircraft, models, planning, quality, timetable
-from contrail.schemas import FLIGHTS_SCHEMA
+from contrail.plans import aircraft, models, planning, publishing, quality, timetable
+from contrail.schemas import AIRLINES_SCHEMA, AIRPORTS_SCHEMA, FLIGHTS_SCHEMA
 from contrail.sources.tables import read_flights
 
 
@@ -39,6 +39,11 @@ def test_rows_without_copies_are_kept(spark):
     assert distinct.distinct_rows(df.where("id < 0")).count() == 0
 
 
+def _whole_flights_dealt(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "hashpartitioning" in line and "weather_delay" in line]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -52,9 +57,17 @@ def test_rows_without_copies_are_kept(spark):
 )
 def test_whole_flights_are_not_shuffled(spark, tmp_dir, job):
     _flights(spark).write.mode("overwrite").parquet(tmp_dir)
-    plan = job(read_flights(spark, tmp_dir))._jdf.queryExecution().executedPlan().toString()
-    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
-    assert not [line for line in dealt if "weather_delay" in line]
+    assert not _whole_flights_dealt(job(read_flights(spark, tmp_dir)))
+
+
+def test_publishing_does_not_shuffle_whole_flights(spark, tmp_dir):
+    _flights(spark).write.mode("overwrite").parquet(tmp_dir)
+    airlines = spark.createDataFrame([("AA", "Made-up Air")], AIRLINES_SCHEMA)
+    places = [(c, c, c, None, "X", 1.0, 2.0) for c in ("AAA", "BBB")]
+    airports = spark.createDataFrame(places, AIRPORTS_SCHEMA)
+    judged = publishing.judged_flights(read_flights(spark, tmp_dir), airlines, airports)
+    assert not _whole_flights_dealt(judged)
+    assert judged.where("reason is null").count() == 40
 
 
 def test_training_keeps_the_parts_of_a_large_table(spark, monkeypatch):
